@@ -36,6 +36,8 @@ def _norm(v, digits: int):
     if isinstance(v, decimal.Decimal):
         return round(float(v), digits)
     if isinstance(v, dt.datetime):
+        if hasattr(v, "to_pydatetime"):
+            v = v.to_pydatetime()
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
