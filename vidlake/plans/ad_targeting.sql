@@ -11,7 +11,8 @@ keyed AS (
 ),
 dim AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY k ORDER BY snippet_title ASC NULLS LAST, etag ASC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY snippet_title ASC NULLS LAST, etag ASC NULLS LAST,
+      kind ASC NULLS FIRST, id ASC NULLS FIRST, snippet_channelid ASC NULLS FIRST, snippet_assignable ASC NULLS FIRST) AS rn
     FROM keyed WHERE k IS NOT NULL) WHERE rn = 1
 ),
 a AS (
