@@ -210,7 +210,7 @@ MERGE_KEY = ["video_id", "region", "trending_date"]
 MERGE_COLUMNS = [*CLEAN_STATISTICS_COLUMNS, "landed_at"]
 
 
-def _merge_partition() -> F.Column:
+def merge_partition() -> F.Column:
     # Rows of one key always share a month partition, so a merge rewrites only months it touches.
     return F.coalesce(F.date_format(trending_day("trending_date"), "yyyy-MM"), F.lit("unparsed"))
 
@@ -233,17 +233,17 @@ def merge_statistics(spark: SparkSession, path: str, source: DataFrame) -> None:
     write never reads the files it replaces.
     """
     ensure_checkpoint_dir(spark)
-    src = source.withColumn("_month", _merge_partition())
+    src = source.withColumn("_month", merge_partition())
     touched = src.select("region", "_month").distinct()
     stored = spark.read.parquet(path).join(touched, ["region", "_month"], "left_semi")
-    merged = current_rows(stored, src).withColumn("_month", _merge_partition()).checkpoint()
+    merged = current_rows(stored, src).withColumn("_month", merge_partition()).checkpoint()
     replace_partitions(merged, path, None, ("region", "_month"))
 
 
 def upsert_statistics_into(spark: SparkSession, lake: Lake, target: DataFrame, source: DataFrame) -> DataFrame:
     """Store ``target`` as the current table, merge ``source`` into it, and read it back."""
     path = lake.path("clean", "current_statistics")
-    seed = current_rows(target, target.limit(0)).withColumn("_month", _merge_partition())
+    seed = current_rows(target, target.limit(0)).withColumn("_month", merge_partition())
     seed.hint("rebalance", "region", "_month").write.partitionBy("region", "_month").parquet(path)
     merge_statistics(spark, path, source)
     return spark.read.parquet(path).select(*MERGE_COLUMNS)
