@@ -304,3 +304,131 @@ def quarantine_bad_statistics(spark: SparkSession, folder: str) -> DataFrame:
     tagged.withColumn("_valid", F.col("reason").isNull()).write.partitionBy("_valid").parquet(path)
     checked = spark.read.parquet(path)
     return checked.where(~F.col("_valid")).drop("_valid")
+
+
+# ---- discovery and the whole lake in one run -----------------------------------------------
+
+# Columns kept as text even when their values look like numbers or times.
+TEXT_TIME_COLUMNS = ["trending_date", "publish_time"]
+
+
+def infer_csv_area(spark: SparkSession, root: str) -> T.StructType:
+    """Discover the columns and types of landed regional CSV files (partition ``region`` included).
+
+    Integers are widened to BIGINT and time-like columns stay text, so the
+    inferred schema agrees with the clean schema where names overlap.
+    """
+    inferred = (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("inferSchema", True).option("pathGlobFilter", "*.csv").csv(root)
+    ).schema
+    fields = []
+    for f in inferred.fields:
+        dtype = f.dataType
+        if isinstance(dtype, T.IntegerType):
+            dtype = T.LongType()
+        if f.name in TEXT_TIME_COLUMNS or isinstance(dtype, (T.TimestampType, T.DateType, T.TimestampNTZType)):
+            dtype = T.StringType()
+        fields.append(T.StructField(f.name, dtype))
+    return T.StructType(fields)
+
+
+def register_csv_area(spark: SparkSession, db: str, table: str, root: str) -> str:
+    """Expose landed CSV files (``region=xx`` folders) as a partitioned table with the discovered schema."""
+    from vidlake.sinks.tables import ensure_database
+
+    schema = infer_csv_area(spark, root)
+    ensure_database(spark, db)
+    name = qualified(db, table)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv "
+        f"OPTIONS (header 'true', multiLine 'true', escape '\"') PARTITIONED BY (region) LOCATION '{root}'"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def register_json_area(spark: SparkSession, db: str, table: str, root: str) -> str:
+    """Expose landed JSON documents (any depth, ``*.json``) as a table with the inferred schema."""
+    from vidlake.sinks.tables import ensure_database
+
+    ensure_database(spark, db)
+    name = qualified(db, table)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} USING json OPTIONS (multiLine 'true', recursiveFileLookup 'true', "
+        f"pathGlobFilter '*.json', path '{root}')"
+    )
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def land_documents(docs: DataFrame, root: str) -> None:
+    """Write each upload's latest body under ``<root>/<object_key>``, bytes as UTF-8 text."""
+    from vidlake.plans.raw_statistics import _copier
+
+    latest = keep_greatest(docs, ["object_key"], [F.col("landed_at"), F.col("upload_id")], ["body"])
+    files = latest.select(
+        F.col("object_key").alias("file_key"), F.lit(None).cast("string").alias("region"),
+        F.col("object_key").alias("target_key"), F.lit(False).alias("moved"), F.encode("body", "UTF-8").alias("content"),
+    )
+    files.mapInPandas(_copier(root), "file_key string, region string, target_key string, moved boolean, n_bytes long").write.format("noop").mode("overwrite").save()
+
+
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per column of each table: table, column, type, and whether it is a partition column."""
+    frames = [
+        spark.sql(f"SHOW COLUMNS IN {n}").withColumnRenamed("col_name", "column").withColumn("table", F.lit(n))
+        for n in names
+    ]
+    cols = frames[0]
+    for f in frames[1:]:
+        cols = cols.unionByName(f)
+    types = {n: dict(spark.table(n).dtypes) for n in names}
+    parts = {n: {c.name for c in spark.catalog.listColumns(n.replace("`", "")) if c.isPartition} for n in names}
+    mapping = F.create_map(*[x for n in names for c, t in types[n].items() for x in (F.lit(f"{n}.{c}"), F.lit(t))])
+    pmap = F.create_map(*[x for n in names for c in types[n] for x in (F.lit(f"{n}.{c}"), F.lit(c in parts[n]))])
+    key = F.concat_ws(".", "table", "column")
+    return cols.select("table", "column", mapping[key].alias("type"), pmap[key].alias("partition"))
+
+
+def infer_and_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the raw CSV and JSON areas, discover their schemas and partitions, and register both as tables."""
+    from vidlake.plans.raw_statistics import land_objects
+
+    lake = Lake.fresh(spark, "infer_and_register")
+    land_objects(read_table(spark, folder, "raw_csv_files"), lake.landing).write.format("noop").mode("overwrite").save()
+    land_documents(read_table(spark, folder, "category_docs"), lake.landing)
+    csv_table = register_csv_area(spark, lake.raw_db, "raw_statistics", lake.path("raw", "landing", "media", "raw_statistics"))
+    json_table = register_json_area(
+        spark, lake.raw_db, "raw_statistics_reference_data", lake.path("raw", "landing", "media", "raw_statistics_reference_data")
+    )
+    return describe_tables(spark, [csv_table, json_table])
+
+
+def lake_end_to_end(spark: SparkSession, folder: str, region: str = "ca") -> DataFrame:
+    """Land raw files, register them, cleanse statistics and categories, enrich, store, and answer top videos.
+
+    Statistics come from the landed CSV objects (regions ca, gb and us);
+    categories are ingested from the uploads, and the analytics table joins
+    the statistics with one crawled category row per id.
+    """
+    from vidlake.plans.analytics import top_videos_of
+    from vidlake.plans.categories import ingest_categories
+    from vidlake.plans.raw_statistics import land_objects
+
+    lake = Lake.fresh(spark, "lake_end_to_end")
+    objects = read_table(spark, folder, "raw_csv_files")
+    land_objects(objects, lake.landing).write.format("noop").mode("overwrite").save()
+    landed = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+        .load(lake.path("raw", "landing", "media", "raw_statistics"))
+        .select(F.regexp_extract("path", r"(media/raw_statistics/.*)$", 1).alias("file_key"), "content")
+    )
+    write_by_region(clean_statistics(parse_statistics_objects(landed)), lake.clean_statistics)
+    clean = spark.table(register_statistics(spark, lake))
+    ingest_categories(read_table(spark, folder, "category_docs"), lake)
+    lists = read_table(spark, folder, "category_lists")
+    name = write_analytics(enrich(clean, lists), lake)
+    return top_videos_of(spark.table(name).select(*CLEAN_STATISTICS_COLUMNS), category_items(lists), region)
