@@ -1,6 +1,6 @@
 """Learn a video's category from its text, and label every video with a predicted category.
 
-A Spark ML pipeline: text of title, tags, description, channel and region is
+A Spark ML pipeline: text of title, tags, channel and region is
 tokenized and hashed into term frequencies (no vocabulary to collect),
 weighted by IDF and fed to multinomial naive Bayes.  The channel
 name also becomes one whole token, since channels mostly post in one category.  Training and scoring are
@@ -21,7 +21,7 @@ from vidlake.operators.joins import broadcast_if_small
 from vidlake.operators.snapshot import latest_snapshot
 from vidlake.sources.tables import read_table, video_stats
 
-TEXT_COLUMNS = ["title", "tags", "description", "channel_title", "region"]
+TEXT_COLUMNS = ["title", "tags", "channel_title", "region"]
 
 
 def labelled_examples(stats: DataFrame, lists: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def category_pipeline(num_features: int = 1 << 18) -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\s\|\"',.!?()\[\]:;/#]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1, modelType="multinomial"),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
     ])
 
 
