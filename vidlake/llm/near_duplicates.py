@@ -14,22 +14,18 @@ reaches, never all pairs, and the links are joined into components.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.config import ensure_checkpoint_dir
 from vidlake.llm.text import documents
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SEED = 42
 # The 32 two-bit segments form this many blocks besides the k that may differ.
 EQUAL_BLOCKS = 3

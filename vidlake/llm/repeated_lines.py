@@ -7,20 +7,16 @@ shared lines; a text moves once, to meet the list of lines it loses.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.config import ensure_checkpoint_dir
 from vidlake.llm.text import documents
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _SPACE_BYTES = b" \t\n\x0b\x0c\r"
 
 

@@ -10,18 +10,14 @@ shard sizes differ by at most one row.
 
 from __future__ import annotations
 
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidlake.llm.text import documents
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # numpy draws hypergeometric numbers exactly below this population.
 _EXACT_POPULATION = 10**9
 
