@@ -6,7 +6,7 @@ import sys
 
 import numpy as np
 
-LETTER, UPPER, DIGIT, SPACE = 1, 2, 4, 8
+LETTER, UPPER, DIGIT, SPACE, PUNCTUATION, JOINER, PLAIN = 1, 2, 4, 8, 16, 32, 64
 
 
 _TABLES: dict[str, np.ndarray] = {}
@@ -18,12 +18,16 @@ def _classes() -> np.ndarray:
         every = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
         table = LETTER * np.char.isalpha(every) + UPPER * np.char.isupper(every) + DIGIT * np.char.isdecimal(every)
         table[[32, *range(9, 14)]] = SPACE
+        table[[ord(c) for c in ".,;:'\"()-?"]] |= PUNCTUATION
+        table[[ord(c) for c in "+/_-"]] |= JOINER
+        table[:128] |= PLAIN * ((table[:128] & (LETTER | DIGIT)) > 0)
         _TABLES["classes"] = table.astype(np.uint8)
     return _TABLES["classes"]
 
 
 def classes_of(codes: np.ndarray) -> np.ndarray:
-    """Class bits of each code point: letter, upper-case letter, digit, white space."""
+    """Class bits of each code point: letter, upper-case letter, digit, white space, usual
+    punctuation, characters that join parts of a key (``+/_-``), and ASCII letters and digits."""
     return _classes()[codes]
 
 

@@ -36,19 +36,19 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.where(letter, codes, 32).astype(np.uint64)
     codes = np.concatenate(([np.uint64(32)], codes))
     letter = np.concatenate(([False], letter))
-    letters_before = np.concatenate(([0], np.cumsum(letter)))
+    letters_before = np.concatenate(([0], np.cumsum(letter, dtype=np.int32)))
     number = np.repeat(np.arange(len(texts)), np.diff(starts))
     hashes, owners = [], []
     for size in SIZES:
         count = len(codes) - size + 1
         if count <= 0:
             continue
-        rolled = np.full(count, size, np.uint64)
-        for i in range(size):
-            rolled = rolled * np.uint64(0x100000001B3) + codes[i : i + count]
         inner = letters_before[size - 1 : size - 1 + count] - letters_before[1 : 1 + count] == size - 2
         at = np.nonzero(inner & (letter[:count] | letter[size - 1 :]) if size == 2 else inner)[0]
-        hashes.append(rolled[at] * np.uint64(0xFF51AFD7ED558CCD))
+        rolled = codes[at] + np.uint64(size << 40)
+        for i in range(1, size):
+            rolled = rolled * np.uint64(0x100000001B3) + codes[at + i]
+        hashes.append(rolled * np.uint64(0xFF51AFD7ED558CCD))
         owners.append(number[np.minimum(at, len(number) - 1)])
     return np.concatenate(hashes), np.concatenate(owners), sum_groups(letter[1:], starts) > 0
 
