@@ -27,8 +27,9 @@ from vidlake.config import ensure_checkpoint_dir
 from vidlake.llm.text import documents
 
 SEED = 42
-# The 32 two-bit segments form this many blocks besides the k that may differ.
-EQUAL_BLOCKS = 3
+# The 32 two-bit segments form this many blocks besides the k that may differ.  More
+# blocks give more grids, with smaller cells in which fewer unrelated points meet.
+EQUAL_BLOCKS = 4
 # The lower bit of every segment.
 LOW = 0x5555555555555555
 # Cells with no more points than this are compared pair by pair, all cells at once.
