@@ -11,6 +11,7 @@ patterns.  Only counts per class reach the program; pieces stay in Spark.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -102,8 +103,21 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[t
     return plan
 
 
+def word_and_mark(word: str) -> tuple[str, str]:
+    """Part a word from a comma or full stop after it, and lower-case it if it is plain letters.
+
+    The tokenizer does both itself; done before, fewer distinct words are left to encode.
+    """
+    mark = word[-1:] if word[-1:] in (",", ".") else ""
+    letters = word[: len(word) - len(mark)]
+    if letters.isascii():
+        return (letters.lower(), mark) if letters.isalpha() else (word, "")
+    # Some letters turn into a letter and a sign, which the tokenizer joins to the mark.
+    return (letters, mark) if unicodedata.normalize("NFC", letters).lower().isalpha() else (word, "")
+
+
 class WordEncoder:
-    """Token ids of texts, for tokenizers that separate tokens at white space.
+    """Token ids of texts, for tokenizers that lower-case and keep letters, marks and white space apart.
 
     Every distinct word is encoded once, until ``most_words`` are known; then
     the encoder starts afresh, so its memory is bounded.
@@ -114,27 +128,34 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        if len(self.known) > self.most_words:
-            self.__init__(self.tokenizer, self.most_words)
-        fresh = [word for word in words if word not in self.known]
-        self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))))
-        self.sizes = np.concatenate((self.sizes, sizes))
+    def _number(self, words: list[str]) -> np.ndarray:
+        """The place of each word in ``sizes``, after encoding those not yet known."""
+        fresh = [word for word in dict.fromkeys(words) if word not in self.known]
+        plain = [word for word in fresh if word.isascii() and word.isalpha()]
+        mixed = [word for word in fresh if not (word.isascii() and word.isalpha())]
+        self.known.update(zip(chain(plain, mixed), range(len(self.known), len(self.known) + len(fresh))))
+        # Plain words are one unit each to the tokenizer, so one call can encode them all.
+        together = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+        apart = [e.ids for e in self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)]
+        sizes = np.bincount(np.array(together.word_ids, np.int64), minlength=len(plain))
+        self.ids = np.concatenate((self.ids, np.array(together.ids, np.uint32), np.fromiter(chain.from_iterable(apart), np.uint32)))
+        self.sizes = np.concatenate((self.sizes, sizes, np.fromiter(map(len, apart), np.int64, len(apart))))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by the end id, and where each text starts (with the total last)."""
+        if len(self.known) > self.most_words:
+            self.__init__(self.tokenizer, self.most_words)
         words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         per_text = words.value_lengths().to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
-        at = self._numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        halves = [word_and_mark(word) for word in coded.dictionary.to_pylist()]
+        numbers = self._number([*(word for word, _ in halves), *(mark for _, mark in halves)]).reshape(2, -1)
+        at = numbers[:, coded.indices.to_numpy()].T.ravel()  # word, mark, word, mark, ...
         lengths = self.sizes[at]
         first = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.arange(first[-1]) + np.repeat((np.cumsum(self.sizes) - self.sizes)[at] - first[:-1], lengths)]
-        bounds = first[np.concatenate(([0], np.cumsum(per_text)))]
+        bounds = first[2 * np.concatenate(([0], np.cumsum(per_text)))]
         return np.insert(ids, bounds[1:], END_OF_TEXT), bounds + np.arange(len(bounds))
 
 
@@ -143,7 +164,7 @@ def _pieces(tokenizer_json: Broadcast, capacity: int, with_ids: bool) -> Callabl
         from tokenizers import Tokenizer
 
         encoder = WordEncoder(Tokenizer.from_str(tokenizer_json.value))
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=8_000_000):
             if not batch.num_rows:
                 continue
             ids, bounds = encoder.encode(batch.column("text"))
@@ -167,7 +188,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     Returns doc_id, start (tokens before the piece in its text), length,
     ids_crc32 (over little-endian 32-bit ids), doc_tokens, and ids on request.
     Every text ends in the end id, so null and empty texts give one piece of one id.
-    The tokenizer must separate tokens at white space.
+    The tokenizer must lower-case text and keep letters, marks and white space apart.
     """
     with open(tokenizer_file, encoding="utf-8") as file:  # on the driver; tasks get its content
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
