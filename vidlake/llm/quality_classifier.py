@@ -95,27 +95,28 @@ def score_texts(texts: list[str], model: ChainModel) -> np.ndarray:
     return np.clip(sum_groups(share[:, GOOD] * lengths, first, float) / sum_groups(lengths, first), 0, 1)
 
 
-def fit_quality(labelled: DataFrame, most_texts: int = 6000) -> ChainModel:
-    """Learn the field from ``labelled`` (doc_id, text, quality), whose lines take their document's label.
+def fit_quality(docs: DataFrame, labels: DataFrame, most_texts: int = 6000) -> ChainModel:
+    """Learn the field from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
-    ``most_texts`` bounds the sample: about half of it of either label, whole
-    texts chosen by the hash of their ids.  With one label only, every
-    text gets that label's score; without any, 1.
+    Lines take their document's label.  ``most_texts`` bounds the sample: up to
+    half of it of either label, whole texts chosen by the hash of their ids.
+    With one label only, every text gets that label's score; without any, 1.
     """
-    known = labelled.where(F.col("quality").isNotNull())
-    sizes = dict(known.groupBy("quality").count().collect())  # two labels
-    if len(sizes) < 2:
-        sure = 20.0 if sizes.get(0, 0) == 0 else -20.0
-        return ChainModel(np.zeros((3 * LINE_FEATURES, 2)), np.array([0.0, sure]), np.zeros((2, 2)))
-    share = F.when(F.col("quality") == 1, min(1.0, most_texts / 2 / sizes[1])).otherwise(min(1.0, most_texts / 2 / sizes[0]))
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000
-    sample = known.where(chosen).select("doc_id", "quality", "text").orderBy("doc_id")
+    order = F.xxhash64(F.lit("sample"), "doc_id")
+    chosen = [labels.where(F.col("quality") == q).orderBy(order, "doc_id").limit(most_texts // 2).select(F.col("doc_id").alias("labelled_id"), F.lit(q).alias("quality")) for q in (0, 1)]
+    found = [rows.count() for rows in chosen]
+    if not all(found):
+        return ChainModel(np.zeros((3 * LINE_FEATURES, 2)), np.array([0.0, -20.0 if found[0] else 20.0]), np.zeros((2, 2)))
+    few = F.broadcast(chosen[0].union(chosen[1]))  # at most most_texts ids
+    sample = docs.join(few, docs["doc_id"] == few["labelled_id"]).select("quality", "text")
     features, labels, lengths = [], [], []
     # Only line features come to the driver: the sample is bounded.
-    for row in sample.select("quality", "text").mapInArrow(_featured, "quality int, lines int, features array<float>").toLocalIterator():
+    for row in sample.mapInArrow(_featured, "quality int, lines int, features array<float>").toLocalIterator():
         features.append(np.array(row["features"], np.float32).reshape(row["lines"], -1))
         labels.append(np.full(row["lines"], row["quality"]))
         lengths.append(row["lines"])
+    if not lengths:
+        return ChainModel(np.zeros((3 * LINE_FEATURES, 2)), np.array([0.0, 20.0]), np.zeros((2, 2)))
     starts = np.concatenate(([0], np.cumsum(lengths)))
     return fit(np.concatenate(features).astype(float), np.concatenate(labels), starts, 2)
 
@@ -148,10 +149,9 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def labelled_documents(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    """The learning folds (four fifths) of the labelled rows of ``docs``: doc_id, text, quality."""
-    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("labelled_id"), "quality").where(learning_fold(F.col("doc_id"), 5) != 0)
-    return docs.join(labels, docs["doc_id"] == labels["labelled_id"]).select("doc_id", "text", "quality")
+def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``labels`` rows (doc_id, quality) of the four fifths of ids that may be learned from."""
+    return read_table(spark, folder, "labels").where(learning_fold(F.col("doc_id"), 5) != 0).select("doc_id", "quality")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +160,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     Returns doc_id, held_out, score and predicted (1 from a score of 0.3 on).
     """
     docs = documents(spark, folder).select("doc_id", "text")
-    scored = score_quality(docs, fit_quality(labelled_documents(spark, folder, docs)))
+    scored = score_quality(docs, fit_quality(docs, learning_labels(spark, folder)))
     held_out = learning_fold(F.col("doc_id"), 5) == 0
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
