@@ -13,23 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidlake.config import shared_dir
 from vidlake.llm.mixing import mix_documents
+from vidlake.llm.near_duplicates import keep_one_of_each_group
+from vidlake.llm.packing import default_tokenizer, pack, token_pieces
+from vidlake.llm.quality_classifier import fit_quality, learning_labels, score_quality
 from vidlake.llm.repeated_lines import drop_shared_lines
 from vidlake.llm.text import documents
 
+LEAST_QUALITY = 0.3
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose quality score is at least 0.3, by a classifier learned from the labelled ones."""
+    model = fit_quality(docs, learning_labels(spark, folder))
+    return score_quality(docs, model).where(f"quality_score >= {LEAST_QUALITY}").drop("quality_score")
+
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines that three documents share stay in one of them only."""
     return drop_shared_lines(docs).drop("n_lines", "n_dropped")
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate group stays: that with the smallest id."""
+    return keep_one_of_each_group(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents are left out or repeated so that sources meet their target weights."""
     return mix_documents(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    return pack(token_pieces(docs, default_tokenizer()))
+
+
 STAGES = [
+    ("quality classifier", keep_good_documents),
     ("line dedup", drop_repeated_lines),
+    ("near-duplicates", drop_near_duplicates),
     ("mixing", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 
