@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -28,6 +27,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark would read it from.
+
+    A path without a scheme means the cluster's default file system to Spark, but
+    the machine's own disk to other libraries; with it, all agree.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(target).toString()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
@@ -54,6 +64,10 @@ class Lake:
     def clean_statistics(self) -> str:
         return self.path("clean", "raw_statistics")
 
+    @property
+    def quarantine(self) -> str:
+        return self.path("clean", "quarantined_statistics")
+
     @property
     def clean_categories(self) -> str:
         return self.path("clean", "cleaned_statistics_reference_data")
@@ -83,7 +97,5 @@ class Lake:
         """
         ensure_checkpoint_dir(spark)
         tag = uuid.uuid4().hex[:10]
-        root = f"{shared_dir(spark)}/lake/{job}-{tag}"
-        if "://" not in root:
-            os.makedirs(root, exist_ok=True)
+        root = qualified_path(spark, f"{shared_dir(spark)}/lake/{job}-{tag}")
         return cls(root, f"raw_{tag}", f"clean_{tag}", f"analytics_{tag}")

@@ -17,13 +17,13 @@ def integer_key(c: str | Column) -> Column:
     match nothing in a join instead of failing it.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def decimal_integer(c: str | Column) -> Column:
     """Text that is exactly a decimal integer (no blanks) as BIGINT, else NULL."""
     t = _col(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def text_boolean(c: str | Column) -> Column:

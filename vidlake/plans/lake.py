@@ -27,12 +27,13 @@ from vidlake.schemas import (
     STATISTICS_FIELDS,
 )
 from vidlake.sinks.catalog import register_external_table
-from vidlake.sinks.tables import qualified
+from vidlake.sinks.tables import qualified, write_table
 from vidlake.sources.csv_objects import parse_statistics_objects
 from vidlake.sources.tables import read_table, video_stats
 
 STATISTICS_TABLE = "raw_statistics"
 ANALYTICS_TABLE = "final_analytics"
+QUARANTINE_TABLE = "quarantined_statistics"
 ANALYTICS_SCHEMA = T.StructType(
     [T.StructField(n, t) for n, t in STATISTICS_FIELDS if n != "category_id"]
     + list(CATEGORY_SCHEMA.fields)
@@ -176,11 +177,12 @@ def refresh_analytics(spark: SparkSession, lake: Lake, new_rows: DataFrame, list
 
     Touched partitions are the (region, category_id) pairs of new rows with a
     known category.  Their rows are recomputed from the clean table and the
-    category dimension, materialised, and swapped in by dynamic partition
-    overwrite; every other partition keeps its files.
+    category dimension and swapped in by dynamic partition overwrite; every
+    other partition keeps its files.
     """
     ensure_checkpoint_dir(spark)
     clean_name = qualified(lake.clean_db, STATISTICS_TABLE)
+    new_rows = new_rows.checkpoint()  # parsed once, written and looked at below
     new_rows.hint("rebalance", "region").write.mode("append").partitionBy("region").parquet(lake.clean_statistics)
     spark.sql(f"MSCK REPAIR TABLE {clean_name}")
     spark.catalog.refreshTable(clean_name)
@@ -190,8 +192,8 @@ def refresh_analytics(spark: SparkSession, lake: Lake, new_rows: DataFrame, list
         .join(dim.select("_category_key"), "_category_key", "left_semi")
         .select("region", "category_id")
     )
-    affected = spark.table(clean_name).join(touched, ["region", "category_id"], "left_semi")
-    rebuilt = enrich(affected, dim.drop("_category_key")).select(*ANALYTICS_COLUMNS).checkpoint()
+    affected = spark.table(clean_name).where(partition_filter(touched, "region", "category_id"))
+    rebuilt = enrich(affected, dim.drop("_category_key")).select(*ANALYTICS_COLUMNS)
     replace_partitions(rebuilt, lake.analytics, qualified(lake.analytics_db, ANALYTICS_TABLE), ("region", "category_id"))
 
 
@@ -225,17 +227,29 @@ def current_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     return keep_greatest(keyed, MERGE_KEY, [F.col("landed_at"), F.col("_src")], payload).select(*MERGE_COLUMNS)
 
 
+def partition_filter(rows: DataFrame, outer: str, inner: str) -> F.Column:
+    """A condition that names the partitions (outer, inner) holding ``rows``, so that a scan lists no others.
+
+    Partitions are folders of one table, so their names fit in a filter.
+    """
+    held = rows.groupBy(outer).agg(F.collect_set(inner).alias("inner")).collect()
+    condition = F.lit(False)
+    for r in held:
+        condition = condition | ((F.col(outer) == F.lit(r[outer])) & F.col(inner).isin(r["inner"]))
+    return condition
+
+
 def merge_statistics(spark: SparkSession, path: str, source: DataFrame) -> None:
     """Merge ``source`` rows into the stored current table at ``path`` (partitioned by region, month).
 
     Only (region, month) partitions that hold source rows are read, merged and
-    rewritten; the merged rows are checkpointed before the overwrite so the
-    write never reads the files it replaces.
+    rewritten.  The source is stored once, so that it is parsed once and its
+    partitions can be named in the filter; the merged rows are checkpointed
+    before the overwrite so the write never reads the files it replaces.
     """
     ensure_checkpoint_dir(spark)
-    src = source.withColumn("_month", merge_partition())
-    touched = src.select("region", "_month").distinct()
-    stored = spark.read.parquet(path).join(touched, ["region", "_month"], "left_semi")
+    src = source.withColumn("_month", merge_partition()).checkpoint()
+    stored = spark.read.parquet(path).where(partition_filter(src, "region", "_month"))
     merged = current_rows(stored, src).withColumn("_month", merge_partition()).checkpoint()
     replace_partitions(merged, path, None, ("region", "_month"))
 
@@ -252,7 +266,7 @@ def upsert_statistics_into(spark: SparkSession, lake: Lake, target: DataFrame, s
 def parsed_with_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed raw CSV records, each with its object's landed_at."""
     objects = read_table(spark, folder, "raw_csv_files")
-    return parse_statistics_objects(objects, extra=["landed_at"]).drop("source_key")
+    return parse_statistics_objects(objects, landing=("landed_at",)).drop("source_key")
 
 
 def upsert_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,15 +309,16 @@ def quarantine_reason() -> F.Column:
 def quarantine_bad_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Split raw statistics into valid rows and a quarantine tagged with the first failed check.
 
-    Both parts are written in one pass over the input (partitioned by a
-    validity flag); the quarantine is returned.
+    Valid rows go to the clean table, by region, and the others to a quarantine
+    table with their reason; the quarantine is returned.
     """
     lake = Lake.fresh(spark, "quarantine_bad_statistics")
     tagged = video_stats(spark, folder).withColumn("reason", quarantine_reason())
-    path = lake.path("clean", "checked_statistics")
-    tagged.withColumn("_valid", F.col("reason").isNull()).write.partitionBy("_valid").parquet(path)
-    checked = spark.read.parquet(path)
-    return checked.where(~F.col("_valid")).drop("_valid")
+    write_by_region(tagged.where(F.col("reason").isNull()).select(*CLEAN_STATISTICS_COLUMNS), lake.clean_statistics)
+    register_statistics(spark, lake)
+    bad = tagged.where(F.col("reason").isNotNull())
+    name = qualified(lake.clean_db, QUARANTINE_TABLE)
+    return spark.table(name) if write_table(bad, name, lake.quarantine) else bad
 
 
 # ---- discovery and the whole lake in one run -----------------------------------------------
@@ -395,16 +410,22 @@ def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
 
 def infer_and_register(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw CSV and JSON areas, discover their schemas and partitions, and register both as tables."""
+    lake = Lake.fresh(spark, "infer_and_register")
+    tables = register_raw_area(spark, read_table(spark, folder, "raw_csv_files"), read_table(spark, folder, "category_docs"), lake)
+    return describe_tables(spark, tables)
+
+
+def register_raw_area(spark: SparkSession, objects: DataFrame, docs: DataFrame, lake: Lake) -> list[str]:
+    """Land CSV objects and category documents and expose each area as a table; returns the tables' names."""
     from vidlake.plans.raw_statistics import land_objects
 
-    lake = Lake.fresh(spark, "infer_and_register")
-    land_objects(read_table(spark, folder, "raw_csv_files"), lake.landing).write.format("noop").mode("overwrite").save()
-    land_documents(read_table(spark, folder, "category_docs"), lake.landing)
+    land_objects(objects, lake.landing).write.format("noop").mode("overwrite").save()
+    land_documents(docs, lake.landing)
     csv_table = register_csv_area(spark, lake.raw_db, "raw_statistics", lake.path("raw", "landing", "media", "raw_statistics"))
     json_table = register_json_area(
         spark, lake.raw_db, "raw_statistics_reference_data", lake.path("raw", "landing", "media", "raw_statistics_reference_data")
     )
-    return describe_tables(spark, [csv_table, json_table])
+    return [csv_table, json_table]
 
 
 def lake_end_to_end(spark: SparkSession, folder: str, region: str = "ca") -> DataFrame:
@@ -416,11 +437,10 @@ def lake_end_to_end(spark: SparkSession, folder: str, region: str = "ca") -> Dat
     """
     from vidlake.plans.analytics import top_videos_of
     from vidlake.plans.categories import ingest_categories
-    from vidlake.plans.raw_statistics import land_objects
 
     lake = Lake.fresh(spark, "lake_end_to_end")
-    objects = read_table(spark, folder, "raw_csv_files")
-    land_objects(objects, lake.landing).write.format("noop").mode("overwrite").save()
+    docs = read_table(spark, folder, "category_docs")
+    register_raw_area(spark, read_table(spark, folder, "raw_csv_files"), docs, lake)
     landed = (
         spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
         .load(lake.path("raw", "landing", "media", "raw_statistics"))
@@ -428,7 +448,7 @@ def lake_end_to_end(spark: SparkSession, folder: str, region: str = "ca") -> Dat
     )
     write_by_region(clean_statistics(parse_statistics_objects(landed)), lake.clean_statistics)
     clean = spark.table(register_statistics(spark, lake))
-    ingest_categories(read_table(spark, folder, "category_docs"), lake)
+    ingest_categories(docs, lake)
     lists = read_table(spark, folder, "category_lists")
     name = write_analytics(enrich(clean, lists), lake)
     return top_videos_of(spark.table(name).select(*CLEAN_STATISTICS_COLUMNS), category_items(lists), region)

@@ -81,7 +81,7 @@ def normalized_tags(tags: str = "tags") -> F.Column:
     """Tags split on ``|``: trimmed, one pair of surrounding quotes removed, trimmed again, lower-cased."""
     pieces = F.split(F.coalesce(F.col(tags), F.lit("")), r"\|")
     cleaned = F.transform(
-        pieces, lambda p: F.lower(F.trim(F.regexp_replace(F.trim(p), r'^"(.*)"$', "$1")))
+        pieces, lambda p: F.lower(F.trim(F.regexp_replace(F.trim(p), r'(?s)^"(.*)"\z', "$1")))
     )
     return F.array_distinct(F.filter(cleaned, lambda t: t != ""))
 
@@ -109,7 +109,7 @@ def category_share_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def disabled_features_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per region and category: videos with comments or ratings disabled, or removed."""
-    base = video_snapshots(analytics_rows(spark, folder))
+    base = video_snapshots(analytics_rows(spark, folder), ["category_id", "comments_disabled", "ratings_disabled", "video_error_or_removed"])
     def on(c: str) -> F.Column:
         return F.count(F.when(F.col(c), 1))
 
@@ -179,7 +179,7 @@ def statistics_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(trending_day("trending_date").isNull(), 1)).alias("bad_dates"),
         F.count(F.when(F.col("views").isNull(), 1)).alias("null_views"),
         F.count(F.when(~F.col("_known"), 1)).alias("unknown_category"),
-        F.count(F.when(~F.coalesce(F.col("video_id").rlike(r"^[A-Za-z0-9_-]{11}$"), F.lit(False)), 1)).alias("invalid_ids"),
+        F.count(F.when(~F.coalesce(F.col("video_id").rlike(r"^[A-Za-z0-9_-]{11}\z"), F.lit(False)), 1)).alias("invalid_ids"),
     )
     distinct_rows = stats.groupBy(*stats.columns).count().groupBy("region").agg(F.count(F.lit(1)).alias("_distinct"))
     repeated = (

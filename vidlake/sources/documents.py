@@ -17,7 +17,11 @@ KNOWN_ITEM_PATHS = [path for _, path, _ in CATEGORY_FIELDS]
 
 
 def parse_json_column(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: ``source`` parsed as a VARIANT, NULL when it is not JSON.
+    """Add ``target``: ``source`` parsed as a VARIANT, NULL when it is not one JSON document.
+
+    Spark's parser stops after the first document.  Parsed inside an array, with
+    an element after it, a text followed by anything else gives no array or
+    one of another length.
 
     Duplicate keys in one object are accepted and the last one wins.  The
     setting is read while Spark analyses this projection, so it is switched
@@ -28,7 +32,9 @@ def parse_json_column(df: DataFrame, source: str, target: str) -> DataFrame:
     before = spark.conf.get(key, None)
     spark.conf.set(key, "true")
     try:
-        return df.withColumn(target, F.try_parse_json(F.col(source)))
+        wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(source), F.lit(',"end"]')))
+        parts = df.withColumn(target, F.try_variant_get(wrapped, "$", "array<variant>"))
+        return parts.withColumn(target, F.when(F.size(target) == 2, F.get(F.col(target), F.lit(0))))
     finally:
         if before is None:
             spark.conf.unset(key)
