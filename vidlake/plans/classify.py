@@ -1,17 +1,17 @@
 """Learn a video's category from its text, and label every video with a predicted category.
 
-A Spark ML pipeline: text of title, tags, channel and region is
-tokenized and hashed into term frequencies (no vocabulary to collect),
-weighted by IDF and fed to multinomial naive Bayes.  The channel
-name also becomes one whole token, since channels mostly post in one category.  Training and scoring are
-distributed; the fitted model is stored with the lake.
+A Spark ML pipeline: each word of title and tags counts once per video, words seen in
+fewer than three training videos are left out, and IDF weights are scaled to unit
+length for multinomial naive Bayes.  Descriptions and channel names say little about
+the category and are not used.  Training and scoring are distributed; the fitted
+model is stored with the lake.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, Normalizer, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from vidlake.operators.joins import broadcast_if_small
 from vidlake.operators.snapshot import latest_snapshot
 from vidlake.sources.tables import read_table, video_stats
 
-TEXT_COLUMNS = ["title", "tags", "channel_title", "region"]
+TEXT_COLUMNS = ["title", "tags"]
 
 
 def labelled_examples(stats: DataFrame, lists: DataFrame) -> DataFrame:
@@ -30,42 +30,37 @@ def labelled_examples(stats: DataFrame, lists: DataFrame) -> DataFrame:
     The held-out fifth is chosen by a hash of the video id, never by label,
     so every snapshot of one video falls on the same side.
     """
-    snap = latest_snapshot(stats, payload=[*TEXT_COLUMNS[:-1], "category_id"])
+    snap = latest_snapshot(stats, payload=[*TEXT_COLUMNS, "category_id"])
     ids = broadcast_if_small(with_category_key(category_items(lists)).select(KEY).distinct())
     known = snap.join(ids, snap["category_id"] == ids[KEY], "left_semi")
-    channel = F.concat(F.lit(" channel_"), F.regexp_replace(F.lower(F.coalesce("channel_title", F.lit(""))), r"[^\p{L}\p{N}]+", "_"))
-    text = F.concat(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in TEXT_COLUMNS]), channel)
+    text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in TEXT_COLUMNS])
     return known.withColumn("text", text).withColumn("holdout", F.pmod(F.xxhash64("video_id"), F.lit(5)) == 0)
 
 
-def category_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    """Tokenize, hash, weight and classify; labels are indexed from the training rows only."""
+def category_pipeline(vocabulary: int = 8192) -> Pipeline:
+    """Words, weights and classifier; labels and words are learned from the training rows only."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="category_id", outputCol="label", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\s\|\"',.!?()\[\]:;/#]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
+        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocabulary, minDF=3, binary=True),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.1, modelType="multinomial"),
     ])
 
 
 def train_and_label(examples: DataFrame, model_path: str) -> DataFrame:
     """Fit on non-held-out examples, store the model, and label every example."""
-    labelled = examples.withColumn("category_id", F.col("category_id").cast("string"))
-    model = category_pipeline().fit(labelled.where(~F.col("holdout")))
-    model.write().overwrite().save(model_path)
+    labelled = examples.withColumn("known_category", F.col("category_id").cast("string"))
+    category_pipeline().fit(labelled.where(~F.col("holdout"))).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
-    labels = model.stages[0].labels
-    scored = model.transform(labelled.withColumn("category_id", F.lit(labels[0])))
-    back = IndexToString(inputCol="prediction", outputCol="_predicted", labels=labels).transform(scored)
-    return back.select(
-        "region", "video_id", F.col("_label").alias("category_id"), F.col("_predicted").cast("long").alias("predicted"), "holdout"
-    ) if "_label" in back.columns else back
+    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
+    scored = back.transform(model.transform(labelled))
+    return scored.select("region", "video_id", "category_id", F.col("predicted").cast("long").alias("predicted"), "holdout")
 
 
 def predict_video_category(spark: SparkSession, folder: str) -> DataFrame:
     """Label every (region, video) latest snapshot with a category learned from its text."""
     lake = Lake.fresh(spark, "predict_video_category")
     examples = labelled_examples(video_stats(spark, folder), read_table(spark, folder, "category_lists"))
-    examples = examples.withColumn("_label", F.col("category_id"))
     return train_and_label(examples, lake.path("models", "category_classifier"))
