@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.helpers import assert_same
-from vidlake.plans import adhoc, analytics, reference_sql
+from tests.helpers import assert_same, data_dir
+from vidlake.plans import adhoc, analytics, classify, reference_sql
 
 QUERIES = {
     "top_videos": analytics.top_videos,
@@ -48,3 +48,19 @@ def test_top_videos_lowercases_region(spark, sf001):
 
 def test_region_filter_is_exact(spark, sf001):
     assert adhoc.filter_region_eq(spark, sf001, "CA").count() == 0
+
+
+def test_correlation_of_constants_is_null(spark):
+    # Made-up snapshots: region a has a constant column, b one row, c a missing value.
+    data = [("a", "v1", 1, 5, 2), ("a", "v2", 2, 5, 4), ("b", "v3", 1, 1, 1), ("c", "v4", 1, 3, None), ("c", "v5", 2, 1, 7), ("c", "v6", 3, 2, None)]
+    rows = spark.createDataFrame(data, "region string, video_id string, views long, likes long, dislikes long")
+    rows = rows.selectExpr("*", "views AS comment_count", "'18.05.03' AS trending_date", "'t' AS snippet_title")
+    got = {r.region: tuple(r)[1:] for r in analytics.popularity_factors_of(rows).collect()}
+    assert got["a"] == pytest.approx((None, 1.0, 1.0)) and got["b"] == (None, None, None)
+    assert got["c"] == pytest.approx((-0.5, None, 1.0))
+
+
+def test_category_classifier_beats_its_floor(spark):
+    labelled = classify.predict_video_category(spark, data_dir("sf0.1")).where("holdout").toPandas()
+    accuracy = (labelled.predicted == labelled.category_id).mean()
+    assert accuracy >= 0.35 and accuracy >= 1.5 * labelled.category_id.value_counts(normalize=True).iloc[0]

@@ -191,3 +191,26 @@ def test_resolve_choice_ids_types(spark):
     ids = items.select("pos", F.try_variant_get("item", "$.id", "variant").alias("id")).where("id is not null")
     got = sorted(tuple(r) for r in resolve_choice(ids, "id", ["long", "string"]).collect())
     assert got == [(0, 1, None), (1, None, "one"), (2, None, "2"), (3, None, None), (4, None, None)]
+
+
+def test_text_after_a_document_is_not_json(spark):
+    # Made-up bodies; only the first is one whole document.
+    good = '{"items": [{"id": "1"}]}'
+    bodies = [good, good + " xx", good + good, good + "," + good, "[1],[2", good + "]"]
+    docs = spark.createDataFrame([(i, f"k/US_{i}.json", b) for i, b in enumerate(bodies)], "upload_id long, object_key string, body string")
+    report = {r.upload_id: r.reason for r in C.ingest_report(docs).collect()}
+    assert report == {0: None, **dict.fromkeys(range(1, 6), "invalid_json")}
+
+
+def test_title_drift(spark, case):
+    folder = case[0]
+    candidates = C.category_candidates(spark.read.parquet(folder + "/category_docs.parquet")).toPandas()
+    want = set()
+    for category, rows in candidates.groupby("category_id"):
+        titles = [t if isinstance(t, str) else None for t in rows.snippet_title]
+        known = [t for t in titles if t is not None]
+        if known:
+            common = min(known, key=lambda t: (-titles.count(t), t))
+            want |= {(category, u, t, titles.count(t), common, titles.count(common)) for u, t in zip(rows.upload_id, titles) if t != common}
+    got = C.category_title_drift(spark, folder).collect()
+    assert {(r.category_id, r.upload_id, r.title, r.title_uploads, r.common_title, r.common_uploads) for r in got} == want and len(got) == len(want)

@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, normalize
@@ -22,7 +23,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", ["cleanse_statistics", "enrich_analytics", "register_clean_statistics",
-                                  "compact_partitions", "quarantine_bad_statistics"])
+                                  "compact_partitions", "quarantine_bad_statistics", "load_raw_statistics"])
 def test_matches_reference_sql(spark, folder, name):
     assert_same(getattr(L, name)(spark, folder), reference_sql(name), folder)
 
@@ -111,3 +112,46 @@ def test_refresh_leaves_untouched_partition_files(spark, folder):
     for path, mtime in before.items():
         if touched not in path:
             assert after.get(path) == mtime, path
+
+
+def test_merge_names_its_partitions(spark, folder):
+    L.ensure_checkpoint_dir(spark)
+    source = spark.createDataFrame([("us", "2018-05"), ("us", "2018-06"), ("ca", "2018-05")], "region string, _month string")
+    lake = Lake.fresh(spark, "test_merge")
+    L.current_rows(video_stats(spark, folder), video_stats(spark, folder).limit(0)).withColumn("_month", L.merge_partition()).write.partitionBy("region", "_month").parquet(lake.root + "/t")
+    plan = spark.read.parquet(lake.root + "/t").where(L.partition_filter(source, "region", "_month"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in text and "2018-06" in text.split("PartitionFilters: [")[1].split("\n")[0]
+    assert {(r.region, r._month) for r in plan.select("region", "_month").distinct().collect()} <= {("us", "2018-05"), ("us", "2018-06"), ("ca", "2018-05")}
+
+
+def test_quarantine_splits_into_two_tables(spark, folder):
+    bad = L.quarantine_bad_statistics(spark, folder)
+    root = os.path.dirname(bad.inputFiles()[0].split("/quarantined_statistics/")[0] + "/x")
+    valid = spark.read.parquet(root + "/raw_statistics")
+    assert valid.count() + bad.count() == video_stats(spark, folder).count()
+    assert valid.where(L.quarantine_reason().isNotNull()).count() == 0
+
+
+def test_statistics_come_from_the_table_or_else_the_files(spark, folder, tmp_path):
+    stats = video_stats(spark, folder)
+    files = str(tmp_path / "area")
+    stats.write.partitionBy("region").parquet(files)
+    from_files = L.load_statistics(spark, "no_such_db.statistics", files)
+    lake = Lake.fresh(spark, "test_load")
+    spark.sql(f"CREATE DATABASE {lake.raw_db}")
+    stats.write.saveAsTable(f"{lake.raw_db}.statistics")
+    from_table = L.load_statistics(spark, f"{lake.raw_db}.statistics", "/no/such/path")
+    assert normalize([tuple(r) for r in from_files.collect()]) == normalize([tuple(r) for r in from_table.collect()])
+    with pytest.raises(AnalysisException):
+        L.load_statistics(spark, "not a name", files)
+
+
+def test_whole_lake_registers_the_raw_area(spark, folder):
+    columns = {(r["table"].split(".")[1].strip("`"), r.column): (r.type, r.partition) for r in L.infer_and_register(spark, folder).collect()}
+    assert columns["raw_statistics", "region"] == ("string", True)
+    assert columns["raw_statistics", "video_id"] == ("string", False)
+    assert columns["raw_statistics_reference_data", "items"][0].startswith("array<struct")
+    best = L.lake_end_to_end(spark, folder).collect()
+    parsed = [r for r in _parsed(folder) if r[16] == "ca" and r[7] is not None]
+    assert [r.views for r in best][0] == max(r[7] for r in parsed)

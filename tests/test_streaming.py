@@ -3,9 +3,11 @@
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.helpers import normalize
 from vidlake.config import Lake
+from vidlake.operators.snapshot import with_day
 from vidlake.plans import categories as C
 from vidlake.plans import trends as T
 from vidlake.streaming import jobs as S
@@ -53,3 +55,15 @@ def test_running_totals(spark, sf001):
     got = {(r.region, r.day): (r.rows, r.videos) for r in S.stream_daily_region_totals(spark, sf001).collect()}
     late = {(r.region, r.day): r.rows for r in T.late_arrivals_report(spark, sf001).collect()}
     assert {k: v[0] for k, v in got.items()} == late
+    stats = with_day(spark.read.parquet(sf001 + "/video_stats.parquet")).where("day is not null")
+    videos = stats.groupBy("region", "day").agg(F.count_distinct("video_id").alias("n")).collect()
+    assert {k: v[1] for k, v in got.items()} == {(r.region, r.day): r.n for r in videos}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    for name in ("category_docs", "raw_csv_files", "video_stats"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (S.stream_category_ingest, S.incremental_statistics_ingest, S.stream_daily_region_totals):
+        assert rows(job(spark, str(tmp_path))) == rows(job(spark, sf001)), job.__name__
+    keys = ["video_id", "region", "trending_date", "landed_at"]
+    assert rows(S.stream_statistics_upsert(spark, str(tmp_path)).select(*keys)) == rows(S.stream_statistics_upsert(spark, sf001).select(*keys))

@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 
 from tests.helpers import assert_same, duck
-from vidlake.plans import reference_sql
+from vidlake.functions.keys import decimal_integer
+from vidlake.plans import analytics, reference_sql
 from vidlake.plans import trends as T
 
 WITH_SQL = ["trending_days_per_video", "time_to_trend", "cross_region_videos", "late_arrivals_report",
             "publish_hour_profile", "regional_overlap", "tag_frequencies", "statistics_quality_report",
-            "disabled_features_share", "category_share_trend"]
+            "disabled_features_share", "category_share_trend", "channel_category_mix", "daily_view_growth"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -77,11 +78,16 @@ def test_regression_matches_numpy(spark, folder):
     assert seen == set(got)
 
 
-def test_daily_view_growth_chain(spark, folder):
-    rows = T.daily_view_growth(spark, folder).toPandas()
-    assert not rows.duplicated(["region", "video_id", "day"]).any()
-    rows = rows.sort_values(["region", "video_id", "day"])
-    prev = rows.groupby(["region", "video_id"]).day.shift(1)
-    assert ((prev.isna() & rows.prev_day.isna()) | (prev == rows.prev_day)).all()
-    stats = pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], os.path.basename(folder), "video_stats.parquet"))
-    assert len(rows) <= len(stats)
+@pytest.mark.parametrize("name", ["popular_categories", "engagement_breakdown", "top_creators", "ad_targeting", "popularity_factors"])
+def test_snapshot_analyses_read_few_columns(spark, folder, name):
+    plan = getattr(analytics, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "trending_date" in line]
+    assert scans and not any(c in line for line in scans for c in ("description", "tags", "thumbnail_link"))
+
+
+def test_tags_and_ids_with_line_ends(spark):
+    # Made-up tags: one holds a line feed within its quotes.
+    tags = spark.createDataFrame([('"a\nB"|c',)], "tags string").select(T.normalized_tags()).first()[0]
+    assert tags == ["a\nb", "c"]
+    ids = spark.createDataFrame([("12\n",), ("12",), ("+7",)], "id string").select(decimal_integer("id")).collect()
+    assert [r[0] for r in ids] == [None, 12, 7]

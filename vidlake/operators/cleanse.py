@@ -21,16 +21,16 @@ def select_regions(df: DataFrame, regions: Iterable[str], column: str = "region"
     return df.where(F.col(column).isin(regions))
 
 
-def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Select, rename and cast in one projection: ``(source, target, type)`` triples.
+def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Select, rename and cast in one projection: ``(source, source type, target, target type)``.
 
     Missing source columns become typed NULLs, values that do not cast become
     NULL, and columns not in the mapping are dropped.
     """
     cols = []
-    for src, dst, typ in mapping:
+    for src, read_as, dst, typ in mapping:
         if src in df.columns:
-            cols.append(F.col(src).try_cast(typ).alias(dst))
+            cols.append(F.col(src).try_cast(read_as).try_cast(typ).alias(dst))
         else:
             cols.append(F.lit(None).cast(typ).alias(dst))
     return df.select(*cols)

@@ -161,16 +161,19 @@ def cleanse_categories_basic(spark: SparkSession, folder: str, key: str | None =
 # ---- current table and history -------------------------------------------------------
 
 
-def category_candidates(docs: DataFrame) -> DataFrame:
-    """One row per (country, integer category id, upload): the upload's last item with that id."""
+def category_candidates(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """One row per (country, integer category id, upload): the upload's last item with that id.
+
+    ``keep`` names further columns of the uploads to carry along.
+    """
     validated = validate_uploads(json_suffix(docs))
     rows = upload_items(validated, ["upload_id", "object_key", "landed_at"])
     rows = rows.select(
         country_code("object_key").alias("country"),
         integer_key("id").alias("category_id"),
-        "upload_id", "landed_at", "pos", *CATEGORY_COLUMNS,
+        "upload_id", "landed_at", "pos", *keep, *CATEGORY_COLUMNS,
     ).where(F.col("country").isNotNull() & F.col("category_id").isNotNull())
-    payload = ["landed_at", *CATEGORY_COLUMNS]
+    payload = ["landed_at", *keep, *CATEGORY_COLUMNS]
     return keep_greatest(rows, ["country", "category_id", "upload_id"], [F.col("pos")], payload)
 
 
@@ -207,6 +210,25 @@ def upsert_categories(spark: SparkSession, folder: str) -> DataFrame:
     return current.select("country", "category_id", *CATEGORY_COLUMNS, "upload_id", "landed_at")
 
 
+def category_title_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category id, the uploads whose title differs from the most common one, for review.
+
+    Titles are counted per id before rows meet them, so a frequent id is only
+    ever a few rows per title.
+    """
+    uploads = category_candidates(_docs(spark, folder), ["object_key"])
+    titles = uploads.groupBy("category_id", F.col("snippet_title").alias("title")).agg(F.count("*").alias("title_uploads"))
+    known = titles.where(F.col("title").isNotNull())
+    common = keep_greatest(known, ["category_id"], [F.col("title_uploads")], ["title_uploads"])
+    tied = known.join(common.withColumnRenamed("title_uploads", "common_uploads"), "category_id").where("title_uploads = common_uploads")
+    chosen = tied.groupBy("category_id", "common_uploads").agg(F.min("title").alias("common_title"))
+    other = titles.join(chosen, "category_id").where(~F.col("title").eqNullSafe(F.col("common_title")))
+    same = (F.col("u.category_id") == F.col("o.category_id")) & F.col("u.snippet_title").eqNullSafe(F.col("o.title"))
+    return uploads.alias("u").join(other.alias("o"), same).select(
+        "u.category_id", "upload_id", "country", "object_key", "landed_at", "title", "title_uploads", "common_title", "common_uploads"
+    )
+
+
 def category_history_of(candidates: DataFrame) -> DataFrame:
     """Validity intervals of each country's category title and assignable flag.
 

@@ -9,6 +9,7 @@ the lake root it is given and never over the files it is reading.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from vidlake.config import Lake, ensure_checkpoint_dir
 from vidlake.functions import trending_day
 from vidlake.operators.categories import category_dimension, category_items, enrich, with_category_key
-from vidlake.operators.cleanse import select_regions
+from vidlake.operators.cleanse import apply_mapping, select_regions
 from vidlake.operators.snapshot import keep_greatest
 from vidlake.schemas import (
     ANALYTICS_COLUMNS,
@@ -65,6 +66,34 @@ def clean_statistics(stats: DataFrame, regions=CLEAN_REGIONS) -> DataFrame:
     return select_regions(stats, regions).select(*CLEAN_STATISTICS_COLUMNS)
 
 
+STATISTICS_MAPPING = [(f.name, f.dataType.simpleString(), f.name, f.dataType.simpleString()) for f in CLEAN_STATISTICS_SCHEMA.fields]
+
+
+def load_statistics(spark: SparkSession, table: str, path: str, regions=CLEAN_REGIONS, mapping=STATISTICS_MAPPING) -> DataFrame:
+    """Raw statistics of ``regions`` from the catalog table if it exists, else from the files under ``path``.
+
+    Only a missing table or database leads to the files; any other catalog
+    error is passed on.  Files may lie at any depth; a record without a region
+    takes that of its ``region=xx`` folder.  ``mapping`` lists source name and
+    type, target name and type.
+    """
+    try:
+        stats = spark.table(table)
+        stats.schema  # resolves the table now
+    except AnalysisException as error:
+        if error.getCondition() not in ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"):
+            raise
+        stats = spark.read.option("recursiveFileLookup", True).option("mergeSchema", True).parquet(path)
+        folder_region = F.nullif(F.regexp_extract(F.col("_metadata.file_path"), r"/region=([^/]+)/", 1), F.lit(""))
+        stats = stats.withColumn("region", F.coalesce("region", folder_region) if "region" in stats.columns else folder_region)
+    return apply_mapping(select_regions(stats, regions), mapping)
+
+
+def load_raw_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw statistics of ca, gb and us; without a catalog table, from the files of the input folder."""
+    return load_statistics(spark, "lake_raw.video_stats", f"{folder.rstrip('/')}/video_stats.parquet")
+
+
 def register_statistics(spark: SparkSession, lake: Lake) -> str:
     """Declare the clean statistics table over its folder and register its partitions."""
     return register_external_table(

@@ -257,3 +257,15 @@ def popularity_regression(spark: SparkSession, folder: str) -> DataFrame:
     )
     schema = "region string, term string, coefficient double, r2 double, n long"
     return moments.mapInPandas(_solve, schema)
+
+
+def channel_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and channel, the share of its videos in each known category over latest snapshots."""
+    stats = with_day(video_stats(spark, folder)).where(F.col("video_id").isNotNull() & F.col("day").isNotNull())
+    order = [F.col(c) for c in ("day", "views", "landed_at", "category_id", "channel_title")]
+    snap = keep_greatest(stats, ["region", "video_id"], order, ["category_id", "channel_title"])
+    ids = broadcast_if_small(with_category_key(category_items(read_table(spark, folder, "category_lists"))).select(KEY).distinct())
+    known = snap.join(ids, snap["category_id"] == ids[KEY], "left_semi").where(F.col("channel_title").isNotNull())
+    per = known.groupBy("region", "channel_title", "category_id").agg(F.count(F.lit(1)).alias("videos"))
+    total = F.sum("videos").over(Window.partitionBy("region", "channel_title"))
+    return per.withColumn("channel_videos", total).withColumn("share", F.col("videos") / F.col("channel_videos"))
