@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vidlake.functions import integer_key, iso_instant, trending_day, utc_date, utc_hour, utc_midnight
+from vidlake.functions import iso_instant, trending_day, utc_date, utc_hour, utc_midnight
 from vidlake.operators.categories import KEY, category_items, with_category_key
 from vidlake.operators.joins import broadcast_if_small
 from vidlake.operators.snapshot import keep_greatest, latest_snapshot, top_k, with_day

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.schemas import CLEAN_STATISTICS_COLUMNS
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -15,8 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def video_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The crawled raw statistics table: 16 statistics columns, region, landed_at."""
     return read_table(spark, folder, "video_stats")
-
-
-def statistics_columns(df: DataFrame) -> DataFrame:
-    """Project to the 16 statistics columns plus region."""
-    return df.select(*CLEAN_STATISTICS_COLUMNS)
