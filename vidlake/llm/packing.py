@@ -11,10 +11,9 @@ patterns.  Only counts per class reach the program; pieces stay in Spark.
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -103,60 +102,84 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[t
     return plan
 
 
-def word_and_mark(word: str) -> tuple[str, str]:
-    """Part a word from a comma or full stop after it, and lower-case it if it is plain letters.
+# Marks that often follow a word and are tokens of their own there.
+ENDS = {",", "."}
+# Byte-level models spell each byte as one character: printable Latin-1 stands for
+# itself, the other bytes follow from code point 256 on.
+_SPELT = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SPELLING = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _SPELT)}
 
-    The tokenizer does both itself; done before, fewer distinct words are left to encode.
+
+def spelling(word: str) -> str | None:
+    """A Latin word as the model sees it, in lower case and spelt in bytes; None for anything else.
+
+    The tokenizer's own preparation of a text gives the same, at several times the cost.
     """
-    mark = word[-1:] if word[-1:] in (",", ".") else ""
-    letters = word[: len(word) - len(mark)]
-    if letters.isascii():
-        return (letters.lower(), mark) if letters.isalpha() else (word, "")
-    # Some letters turn into a letter and a sign, which the tokenizer joins to the mark.
-    return (letters, mark) if unicodedata.normalize("NFC", letters).lower().isalpha() else (word, "")
+    if word.isascii():
+        return word.lower() if word.isalpha() else None
+    lower = word.lower()
+    return lower.encode().decode("latin-1").translate(BYTE_SPELLING) if lower.isalpha() and max(word) < "\u0250" else None
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that lower-case and keep letters, marks and white space apart.
+    """Token ids of texts, for byte-level tokenizers that lower-case and keep letters, marks and white space apart.
 
     Every distinct word is encoded once, until ``most_words`` are known; then
     the encoder starts afresh, so its memory is bounded.
     """
 
-    def __init__(self, tokenizer, most_words: int = 600_000) -> None:
-        self.tokenizer, self.most_words = tokenizer, most_words
+    def __init__(self, tokenizer, most_words: int = 700_000) -> None:
+        self.tokenizer, self.model, self.most_words = tokenizer, tokenizer.model, most_words
+        self.marks = {mark: tuple(tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ENDS}
         self.known: dict[str, int] = {}
-        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words.  Latin letters, also with a comma or full stop after them, go straight to the model."""
+        tokenize, marks = self.model.tokenize, self.marks
+        found: dict[str, tuple[int, ...]] = {}  # words that differ only in capitals and marks are encoded once
+        flat, sizes = array("I"), array("i")
+        for word in words:
+            mark = word[-1:]
+            if mark in ENDS:
+                spelt = spelling(word[:-1])
+            else:
+                mark, spelt = "", spelling(word)
+            if spelt:
+                ids = found.get(spelt)
+                if ids is None:
+                    ids = found[spelt] = tuple([token.id for token in tokenize(spelt)])
+                if mark:
+                    ids += marks[mark]
+            else:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            flat.extend(ids)
+            sizes.append(len(ids))
+        self.ids = np.concatenate((self.ids, np.array(flat, np.uint32)))
+        self.sizes = np.concatenate((self.sizes, np.array(sizes, np.int32)))
+        self.starts = (np.cumsum(self.sizes) - self.sizes).astype(np.int32)
 
     def _number(self, words: list[str]) -> np.ndarray:
         """The place of each word in ``sizes``, after encoding those not yet known."""
-        fresh = [word for word in dict.fromkeys(words) if word not in self.known]
-        plain = [word for word in fresh if word.isascii() and word.isalpha()]
-        mixed = [word for word in fresh if not (word.isascii() and word.isalpha())]
-        self.known.update(zip(chain(plain, mixed), range(len(self.known), len(self.known) + len(fresh))))
-        # Plain words are one unit each to the tokenizer, so one call can encode them all.
-        together = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
-        apart = [e.ids for e in self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)]
-        sizes = np.bincount(np.array(together.word_ids, np.int64), minlength=len(plain))
-        self.ids = np.concatenate((self.ids, np.array(together.ids, np.uint32), np.fromiter(chain.from_iterable(apart), np.uint32)))
-        self.sizes = np.concatenate((self.sizes, sizes, np.fromiter(map(len, apart), np.int64, len(apart))))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if len(self.known) > self.most_words:
+            self.__init__(self.tokenizer, self.most_words)
+        fresh = [word for word in words if word not in self.known]
+        self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+        self._learn(fresh)
+        return np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by the end id, and where each text starts (with the total last)."""
-        if len(self.known) > self.most_words:
-            self.__init__(self.tokenizer, self.most_words)
         words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         per_text = words.value_lengths().to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
-        halves = [word_and_mark(word) for word in coded.dictionary.to_pylist()]
-        numbers = self._number([*(word for word, _ in halves), *(mark for _, mark in halves)]).reshape(2, -1)
-        at = numbers[:, coded.indices.to_numpy()].T.ravel()  # word, mark, word, mark, ...
+        at = self._number(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         lengths = self.sizes[at]
-        first = np.concatenate(([0], np.cumsum(lengths)))
-        ids = self.ids[np.arange(first[-1]) + np.repeat((np.cumsum(self.sizes) - self.sizes)[at] - first[:-1], lengths)]
-        bounds = first[2 * np.concatenate(([0], np.cumsum(per_text)))]
-        return np.insert(ids, bounds[1:], END_OF_TEXT), bounds + np.arange(len(bounds))
+        first = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        place = np.repeat(self.starts[at] - first[:-1], lengths)
+        place += np.arange(first[-1])
+        bounds = first[np.concatenate(([0], np.cumsum(per_text)))]
+        return np.insert(self.ids[place], bounds[1:], END_OF_TEXT), bounds + np.arange(len(bounds))
 
 
 def _pieces(tokenizer_json: Broadcast, capacity: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
