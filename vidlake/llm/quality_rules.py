@@ -35,7 +35,7 @@ def default_rules() -> list[Rule]:
     return [
         Rule("symbols", F.col("n_symbols") * 10 > words * 3),
         Rule("word_length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
-        Rule("repeated_lines", F.col("n_dup_lines") * 10 > 3 * (F.regexp_count("text", F.lit("\n")) + 1)),
+        Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.regexp_count("text", F.lit("\n")) + 1),
         Rule("all_capitals_or_no_letters", F.col("text") == F.upper("text")),
         Rule("exclamations", F.regexp_count("text", F.lit("!!")) * 10 > words * 3),
     ]
@@ -87,14 +87,17 @@ def measure(docs: DataFrame) -> DataFrame:
     numbered = F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("position")))
     repeated = F.size(F.array_distinct("hashes")) < F.size("hashes")
     sorted_windows = hashed.select(*hashed.drop("hashes").columns, F.when(repeated, F.sort_array(numbered)).alias("windows"))
-    return sorted_windows.select(
-        "row.*",
+    measured = sorted_windows.select(
+        "row",
         "n_words",
         "word_chars",
         F.coalesce(F.regexp_count("row.text", F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
         "n_dup_lines",
         F.coalesce(_covered_words(F.col("windows")), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
+    # A later filter on a measure would be moved below the projections and repeat
+    # their work for each mention; it can't pass a generated row.
+    return measured.select("row.*", F.inline(F.array(F.struct(*MEASURES))))
 
 
 def order_by_rejection_per_cost(measured: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
