@@ -122,9 +122,11 @@ def fit_secret_tagger(docs: DataFrame, most_texts: int = 2000) -> ChainModel:
     total = docs.count()
     chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1e6
     likely = F.col("text").rlike(r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[=:]\x20?[\x22']?[A-Za-z0-9+/_.=-]{12}")
-    pool = docs.where(chance < min(1.0, 10 * most_texts / max(total, 1))).select("text", likely.alias("likely"), chance.alias("chance"))
+    pool = docs.where(chance < min(1.0, 10 * most_texts / max(total, 1))).select("doc_id", F.coalesce(likely, F.lit(False)).alias("likely"), chance.alias("chance"))
     half = most_texts // 2
-    sample = pool.where("likely").orderBy("chance").limit(half).unionByName(pool.where("not likely").orderBy("chance").limit(half))
+    chosen = [pool.where(F.col("likely") == found).orderBy("chance", "doc_id").limit(half) for found in (True, False)]
+    ids = F.broadcast(chosen[0].union(chosen[1]).select(F.col("doc_id").alias("chosen_id")).distinct())  # at most most_texts
+    sample = docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
     rows = sample.select("text").mapInArrow(_examples, "features array<float>, tags array<int>").toPandas()  # bounded by the sample
     if rows.empty:
         return ChainModel(np.zeros((TOKEN_FEATURES, 3)), np.array([1.0, 0.0, 0.0]), np.zeros((3, 3)))
