@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.config import ensure_checkpoint_dir
 from vidlake.llm.characters import DIGIT, JOINER, LETTER, PLAIN, UPPER, classes_of, code_points, sum_groups
 from vidlake.llm.crf import ChainModel, best_path, fit
 from vidlake.llm.text import documents, slices
@@ -113,18 +114,28 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32())), pa.array(marks, pa.list_(pa.int32()))], ["features", "tags"])
 
 
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether a pattern matches, for every row."""
+    for batch in slices(batches):
+        found = [bool(pattern_spans(t or "")) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.bool_())], ["doc_id", "found"])
+
+
 def fit_secret_tagger(docs: DataFrame, most_texts: int = 2000) -> ChainModel:
-    """Learn the field from about ``most_texts`` whole texts, half of them with a pattern match.
+    """Learn the field from at most about ``most_texts`` whole texts, half of them with a pattern match.
 
-    Texts are chosen by the hash of their ids.  An empty table gives a field
-    that tags nothing.
+    All texts are searched for matches, so that rare secrets are learned from
+    too.  Texts of either half are chosen by the hash of their ids.  An empty
+    table gives a field that tags nothing.
     """
-    total = docs.count()
+    ensure_checkpoint_dir(docs.sparkSession)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1e6
-    likely = F.col("text").rlike(r"AKIA[A-Z0-9]{14}|[0-9a-f]{16}|[=:]\x20?[\x22']?[A-Za-z0-9+/_.=-]{12}")
-    pool = docs.where(chance < min(1.0, 10 * most_texts / max(total, 1))).select("doc_id", F.coalesce(likely, F.lit(False)).alias("likely"), chance.alias("chance"))
+    marked = docs.select("doc_id", "text").mapInArrow(_matches, f"doc_id {id_type}, found boolean").withColumn("chance", chance).checkpoint()  # searched once
+    rows_with = {row["found"]: row["count"] for row in marked.groupBy("found").count().collect()}
     half = most_texts // 2
-    chosen = [pool.where(F.col("likely") == found).orderBy("chance", "doc_id").limit(half) for found in (True, False)]
+    # The bound on the chance only spares the sort most rows: ten times as many as needed are below it.
+    chosen = [marked.where((F.col("found") == found) & (F.col("chance") < 10 * half / max(rows_with.get(found, 0), 1))).orderBy("chance", "doc_id").limit(half) for found in (True, False)]
     ids = F.broadcast(chosen[0].union(chosen[1]).select(F.col("doc_id").alias("chosen_id")).distinct())  # at most most_texts
     sample = docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
     rows = sample.select("text").mapInArrow(_examples, "features array<float>, tags array<int>").toPandas()  # bounded by the sample
