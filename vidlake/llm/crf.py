@@ -14,14 +14,22 @@ import numpy as np
 
 @dataclass
 class ChainModel:
-    """State scores are ``features @ weights + bias``; ``steps[a, b]`` scores state b after a."""
+    """State scores are ``features @ weights + bias``; ``steps[a, b]`` scores state b after a.
+
+    Items may also have marks, a fixed number of rows of ``mark_weights`` that add to their scores.
+    """
 
     weights: np.ndarray
     bias: np.ndarray
     steps: np.ndarray
+    mark_weights: np.ndarray | None = None
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights + self.bias
+    def scores(self, features: np.ndarray, marks: np.ndarray | None = None) -> np.ndarray:
+        scores = features @ self.weights + self.bias
+        if marks is not None and self.mark_weights is not None:
+            for column in marks.T:
+                scores += self.mark_weights[column]
+        return scores
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -80,13 +88,14 @@ def best_path(scores: np.ndarray, steps: np.ndarray, starts: np.ndarray) -> np.n
     return state
 
 
-def fit(features: np.ndarray, labels: np.ndarray, starts: np.ndarray, states: int, item_weights: np.ndarray | None = None, rounds: int = 150, rate: float = 0.15, decay: float = 1e-3) -> ChainModel:
+def fit(features: np.ndarray, labels: np.ndarray, starts: np.ndarray, states: int, item_weights: np.ndarray | None = None, rounds: int = 150, rate: float = 0.15, decay: float = 1e-3, marks: np.ndarray | None = None, kinds: int = 0) -> ChainModel:
     """Maximise the conditional likelihood by full-batch gradient steps with adaptive sizes (Adam).
 
-    ``item_weights`` scales the pull of single items' state scores.
+    ``item_weights`` scales the pull of single items' state scores.  ``marks``
+    has the numbers of each item's marks, all under ``kinds``.
     """
     width = features.shape[1]
-    size = width * states + states + states * states
+    size = (width + kinds) * states + states + states * states
     theta, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     weight = np.ones(len(features)) if item_weights is None else item_weights
     target = np.eye(states)[labels]
@@ -98,14 +107,17 @@ def fit(features: np.ndarray, labels: np.ndarray, starts: np.ndarray, states: in
     total = max(weight.sum(), 1.0)
 
     def unpack(values: np.ndarray) -> ChainModel:
-        a, b = width * states, width * states + states
-        return ChainModel(values[:a].reshape(width, states), values[a:b], values[b:].reshape(states, states))
+        a, b, c = np.cumsum([width * states, states, states * states])
+        return ChainModel(values[:a].reshape(width, states), values[a:b], values[b:c].reshape(states, states), values[c:].reshape(kinds, states) if kinds else None)
 
     for step in range(1, rounds + 1):
         model = unpack(theta)
-        share, counts = marginals(model.scores(features), model.steps, starts)
+        share, counts = marginals(model.scores(features, marks), model.steps, starts)
         off = (target - share) * weight[:, None]
-        slope = np.concatenate([(features.T @ off).ravel(), off.sum(axis=0), (seen - counts).ravel()]) / total - decay * theta
+        pull = [(features.T @ off).ravel(), off.sum(axis=0), (seen - counts).ravel()]
+        if kinds:
+            pull.append(np.column_stack([np.bincount(marks.ravel(), np.repeat(column, marks.shape[1]), kinds) for column in off.T]).ravel())
+        slope = np.concatenate(pull) / total - decay * theta
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         theta = theta + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

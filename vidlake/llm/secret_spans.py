@@ -28,6 +28,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 TOKEN_FEATURES = 17
+# Neighbours whose words a token is judged by, as steps from it, and the number of
+# groups that words are hashed into.  Words that announce a secret share group 1,
+# so that one of them speaks for all; group 0 is a missing neighbour.  Two more marks
+# say whether such a word is among those before, at whatever step.
+NEIGHBOURS = (-3, -2, -1, 1, 2, 3)
+WORD_GROUPS = 4096
+WORD_MARKS = len(NEIGHBOURS) * WORD_GROUPS + 2
+ANNOUNCING = ("password", "passwd", "passphrase", "passcode", "pwd", "secret", "token", "key", "apikey", "api_key", "api-key", "access_key", "secret_key", "private_key", "credential", "credentials", "bearer", "auth")
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -80,6 +89,31 @@ def token_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return features, starts - text_starts[number], ends - text_starts[number], number, first
 
 
+def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each token's characters in lower case, equal wherever the token stands."""
+    place = np.arange(len(codes)) - np.repeat(np.concatenate(([0], starts)), np.diff(np.concatenate(([0], starts, [len(codes)]))))
+    powers = np.multiply.accumulate(np.full(int((ends - starts).max(initial=0)) + 1, _FACTOR, np.uint64))
+    lower = np.where((codes >= 65) & (codes <= 90), codes + 32, codes).astype(np.uint64)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(lower * powers[np.minimum(place, len(powers) - 1)], out=total[1:])  # wraps around
+    return total[ends] - total[starts]
+
+
+def neighbour_words(texts: list[str], starts: np.ndarray, ends: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """For every token, the words of its neighbours in the same text as marks: a column for each of ``NEIGHBOURS``, and one for words that announce a secret."""
+    codes, text_starts = code_points(texts)
+    hashes = _word_hashes(codes, starts + text_starts[number], ends + text_starts[number])
+    known, bounds = code_points(list(ANNOUNCING))
+    groups = (2 + (hashes >> np.uint64(32)) % np.uint64(WORD_GROUPS - 2)).astype(np.int32)
+    groups[np.isin(hashes, _word_hashes(known, bounds[:-1], bounds[1:] - 1))] = 1
+    marks = np.zeros((len(starts), len(NEIGHBOURS)), np.int32)
+    for column, step in enumerate(NEIGHBOURS):
+        to, of = (slice(-step, None), slice(None, step)) if step < 0 else (slice(None, -step), slice(step, None))
+        marks[to, column] = np.where(number[to] == number[of], groups[of], 0)
+    announced = (marks[:, np.array(NEIGHBOURS) < 0] == 1).any(axis=1)
+    return np.column_stack([marks, announced]).astype(np.int32) + np.arange(len(NEIGHBOURS) + 1, dtype=np.int32) * WORD_GROUPS
+
+
 def _tags(texts: list[str], spans: list[list[tuple[int, int, int]]], starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Begin, inside and outside tags of tokens, from the values of pattern spans."""
     tags = np.zeros(len(starts), np.int64)
@@ -100,9 +134,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [t or "" for t in batch.column("text").to_pylist()]
         if not texts:
             continue
-        features, starts, ends, _, first = token_features(texts)
+        features, starts, ends, number, first = token_features(texts)
+        words = neighbour_words(texts, starts, ends, number)
         tags = _tags(texts, [pattern_spans(t) for t in texts], starts, ends, first)
-        rows, marks = [], []
+        rows, near_words, marks = [], [], []
         for a, b in zip(first.tolist(), first[1:].tolist()):
             secret = np.nonzero(tags[a:b])[0][:50] + a
             plain = np.linspace(a, b - 1, 4).astype(int)
@@ -110,8 +145,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for centre in {*secret.tolist(), *plain.tolist(), *longest.tolist()}:
                 near = slice(max(a, centre - 3), min(b, centre + 4))
                 rows.append(features[near].ravel())
+                near_words.append(words[near].ravel())
                 marks.append(tags[near].astype(np.int32))
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32())), pa.array(marks, pa.list_(pa.int32()))], ["features", "tags"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32())), pa.array(near_words, pa.list_(pa.int32())), pa.array(marks, pa.list_(pa.int32()))], ["features", "words", "tags"])
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,22 +174,23 @@ def fit_secret_tagger(docs: DataFrame, most_texts: int = 2000) -> ChainModel:
     chosen = [marked.where((F.col("found") == found) & (F.col("chance") < 10 * half / max(rows_with.get(found, 0), 1))).orderBy("chance", "doc_id").limit(half) for found in (True, False)]
     ids = F.broadcast(chosen[0].union(chosen[1]).select(F.col("doc_id").alias("chosen_id")).distinct())  # at most most_texts
     sample = docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
-    rows = sample.select("text").mapInArrow(_examples, "features array<float>, tags array<int>").toPandas()  # bounded by the sample
+    rows = sample.select("text").mapInArrow(_examples, "features array<float>, words array<int>, tags array<int>").toPandas()  # bounded by the sample
     if rows.empty:
         return ChainModel(np.zeros((TOKEN_FEATURES, 3)), np.array([1.0, 0.0, 0.0]), np.zeros((3, 3)))
     starts = np.concatenate(([0], np.cumsum(rows["tags"].map(len))))
     features = np.concatenate(rows["features"].tolist()).reshape(-1, TOKEN_FEATURES).astype(float)
-    return fit(features, np.concatenate(rows["tags"].tolist()), starts, 3)
+    words = np.concatenate(rows["words"].tolist()).reshape(-1, len(NEIGHBOURS) + 1)
+    return fit(features, np.concatenate(rows["tags"].tolist()), starts, 3, marks=words, kinds=WORD_MARKS)
 
 
-def tag_tokens(features: np.ndarray, first: np.ndarray, model: ChainModel) -> np.ndarray:
+def tag_tokens(features: np.ndarray, first: np.ndarray, model: ChainModel, words: np.ndarray | None = None) -> np.ndarray:
     """The most likely tags of all tokens.
 
     A token whose score outside exceeds its other scores by more than any two
     steps can return is outside on every best path.  The chain is cut there, so
     only the stretches between are decoded; the result is that of the whole chain.
     """
-    scores = model.scores(features.astype(np.float64))
+    scores = model.scores(features.astype(np.float64), words)
     slack = 2 * (model.steps.max() - model.steps.min())
     doubtful = scores[:, OUTSIDE] - scores[:, BEGIN:].max(axis=1) <= slack
     tags = np.zeros(len(scores), np.int64)
@@ -197,7 +234,7 @@ def find_secrets(docs: DataFrame, model: ChainModel) -> DataFrame:
     ``spans`` has the pattern spans and, as kind 'model', those tagged ones
     that overlap none of them.  Null and empty texts have no spans.
     """
-    parts = (model.weights, model.bias, model.steps)
+    parts = (model.weights, model.bias, model.steps, model.mark_weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ChainModel(*parts)
@@ -206,7 +243,7 @@ def find_secrets(docs: DataFrame, model: ChainModel) -> DataFrame:
             if not texts:
                 continue
             features, starts, ends, number, first = token_features(texts)
-            tagged = _model_spans(tag_tokens(features, first, own), starts, ends, number, len(texts))
+            tagged = _model_spans(tag_tokens(features, first, own, neighbour_words(texts, starts, ends, number)), starts, ends, number, len(texts))
             counts, fixed, every = [], [], []
             for text, extra in zip(texts, tagged):
                 found = pattern_spans(text)
