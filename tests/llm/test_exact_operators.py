@@ -84,6 +84,14 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert quality_rules.apply_cascade(empty(spark)).count() == 0
 
 
+def test_rules_keep_scripts_without_case(spark):
+    korean = "오늘 아침 KBS 뉴스는 서울의 날씨가 맑고 바람이 약하다고 전했다 그래서 많은 사람들이 공원으로 나갔다"
+    arabic = "ذهب الولد إلى المدرسة في الصباح ثم عاد إلى البيت مع أصدقائه بعد الظهر وقرأ كتابا جديدا"
+    digits = " ".join(str(1000 + i) for i in range(30))
+    judged = {r["doc_id"]: r["kept"] for r in rows(quality_rules.apply_cascade(documents(spark, [korean, arabic, digits, prose(2).upper() + " 1º 語"])))}
+    assert judged == {0: True, 1: True, 2: False, 3: False}
+
+
 def test_order_of_rules_does_not_change_verdicts(spark):
     docs = documents(spark)
     rules = quality_rules.default_rules()

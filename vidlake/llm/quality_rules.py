@@ -36,7 +36,9 @@ def default_rules() -> list[Rule]:
         Rule("symbols", F.col("n_symbols") * 10 > words * 3),
         Rule("word_length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
         Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.regexp_count("text", F.lit("\n")) + 1),
-        Rule("all_capitals_or_no_letters", F.col("text") == F.upper("text")),
+        Rule("no_letters", ~F.col("text").rlike(r"\p{L}")),
+        # Scripts without case equal their upper case too: their letters must not outnumber the capitals.
+        Rule("all_capitals", (F.col("text") == F.upper("text")) & (F.regexp_count("text", F.lit(r"\p{Lu}")) > F.regexp_count("text", F.lit(r"\p{Lo}")))),
         Rule("exclamations", F.regexp_count("text", F.lit("!!")) * 10 > words * 3),
     ]
 
