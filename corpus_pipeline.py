@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return pack(token_pieces(docs, default_tokenizer()))
+    """The token ids of every piece of every document, and its place in sequences of 4096 tokens."""
+    return pack(token_pieces(docs, default_tokenizer(), with_short_ids=True))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tests.llm.samples import ASCII_LOWER, SPACES, documents, empty, prose
 from vidlake.llm import mixing, near_duplicates, packing, quality_rules, repeated_lines, sharding, vector_search
 from vidlake.llm.text import word_count
@@ -290,6 +291,21 @@ def test_pieces_hold_the_tokenizers_ids(spark, tokenizer):
         assert end <= 4096
 
 
+def test_packed_sequences_hold_their_tokens(spark, tokenizer):
+    docs = documents(spark).where("doc_id is not null")
+    packed = rows(corpus_pipeline.pack_sequences(spark, docs.union(docs), ""))
+    by_document = collections.defaultdict(list)
+    for p in packed:
+        ids = np.frombuffer(p["short_ids"], "<u2")
+        assert len(ids) == p["length"] and zlib.crc32(ids.astype("<u4").tobytes()) == p["ids_crc32"]
+        by_document[p["doc_id"]].append((p["start"], ids.tolist()))
+    for doc_id, text in {(r["doc_id"], r["text"]) for r in rows(docs)}:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+        copies = sum(start == 0 for start, _ in by_document[doc_id])
+        assert [i for _, part in sorted(by_document[doc_id])[::copies] for i in part] == ids
+        assert sum(len(part) for _, part in by_document[doc_id]) == copies * len(ids)
+
+
 def test_encoder_agrees_on_unusual_words(tokenizer):
     import pyarrow as pa
 

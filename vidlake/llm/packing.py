@@ -10,6 +10,7 @@ patterns.  Only counts per class reach the program; pieces stay in Spark.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -182,7 +183,7 @@ class WordEncoder:
         return np.insert(self.ids[place], bounds[1:], END_OF_TEXT), bounds + np.arange(len(bounds))
 
 
-def _pieces(tokenizer_json: Broadcast, capacity: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pieces(tokenizer_json: Broadcast, capacity: int, with_ids: bool, with_short_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
@@ -200,24 +201,31 @@ def _pieces(tokenizer_json: Broadcast, capacity: int, with_ids: bool) -> Callabl
             if with_ids:
                 arrays.append(pa.array([part.astype(np.int32) for part in parts], pa.list_(pa.int32())))
                 names.append("ids")
+            if with_short_ids:
+                arrays.append(pa.array([part.astype("<u2").tobytes() for part in parts], pa.binary()))
+                names.append("short_ids")
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     return run
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False, with_short_ids: bool = False) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and cut texts longer than ``capacity`` tokens.
 
     Returns doc_id, start (tokens before the piece in its text), length,
-    ids_crc32 (over little-endian 32-bit ids), doc_tokens, and ids on request.
+    ids_crc32 (over little-endian 32-bit ids), doc_tokens, and on request ids, and
+    short_ids: the same as little-endian 16-bit numbers in one binary value.
     Every text ends in the end id, so null and empty texts give one piece of one id.
     The tokenizer must lower-case text and keep letters, marks and white space apart.
     """
     with open(tokenizer_file, encoding="utf-8") as file:  # on the driver; tasks get its content
-        tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
+        content = file.read()
+    if with_short_ids and max(json.loads(content)["model"]["vocab"].values()) >= 1 << 16:
+        raise ValueError("the tokenizer has ids that 16 bits can't hold")
+    tokenizer_json = docs.sparkSession.sparkContext.broadcast(content)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + (", ids array<int>" if with_ids else "")
-    return docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_json, capacity, with_ids), schema)
+    schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids + ", short_ids binary" * with_short_ids
+    return docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_json, capacity, with_ids, with_short_ids), schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN, spread: int = 32) -> DataFrame:
@@ -225,12 +233,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN, spread
 
     Adds sequence_id and offset (long): a sequence's pieces lie one after
     another from 0.  All other columns stay.  Repeated rows are placed one by
-    one.  ``spread`` is the number of parts each size class is ranked in, so
+    one.  short_ids are joined to the places at the end, by a number given to each
+    piece, so they don't travel through the rankings.  ``spread`` is the number of parts each size class is ranked in, so
     that no task ranks a whole class.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
     context = pieces.sparkSession.sparkContext
-    pieces = pieces.drop("sequence_id", "offset").checkpoint()
+    pieces = pieces.drop("sequence_id", "offset")
+    tokens = None
+    if "short_ids" in pieces.columns:
+        numbered = pieces.withColumn("piece", F.monotonically_increasing_id()).checkpoint()  # fixes the numbers
+        tokens, pieces = numbered.select("piece", "short_ids"), numbered.drop("short_ids")
+    else:
+        pieces = pieces.checkpoint()
     size = F.ceil(F.col("length") / grain).cast("int")
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(spread)).cast("int")
     units = capacity // grain
@@ -271,7 +286,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grain: int = GRAIN, spread
     ranked = numbered.withColumn("rank", F.row_number().over(Window.partitionBy("size", "part").orderBy("p.doc_id", "p.start")) - 1)
     placed = ranked.select("p", sequence_of("size", "part", "rank").alias("sequence_id"))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("p.length"), "p.doc_id", "p.start").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select(*columns, "sequence_id", F.coalesce(F.sum("p.length").over(earlier), F.lit(0)).cast("long").alias("offset"))
+    places = placed.select(*columns, "sequence_id", F.coalesce(F.sum("p.length").over(earlier), F.lit(0)).cast("long").alias("offset"))
+    return places if tokens is None else places.join(tokens, "piece").drop("piece")
 
 
 def default_tokenizer() -> str:
