@@ -9,7 +9,7 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 # ISO 8601 instant with an explicit zone, e.g. 2017-11-13T17:13:01.000Z.
-_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,7 +26,7 @@ def trending_day(c: str | Column = "trending_date", fmt: str = "yy.dd.MM") -> Co
         return F.to_date(F.try_to_timestamp(_col(c), F.lit(fmt)))
     s = _col(c)
     parsed = F.try_to_timestamp(F.concat(F.lit("20"), s), F.lit("yyyy.dd.MM"))
-    return F.when(s.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"), F.to_date(parsed))
+    return F.when(s.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"), F.to_date(parsed))
 
 
 def iso_instant(c: str | Column) -> Column:
