@@ -3,9 +3,10 @@
 A word's bigrams are ordered by how rare they are.  Its prefix is its three rarest, and
 among them two that don't overlap, its pivots, are chosen by dynamic programming.  One
 edit spoils one pivot at most.  So of two near words, the one whose prefix ends with the
-rarer gram has a pivot among the other's prefix grams.  The edit lies on one side of
-that gram, and on the other side the words are equal: this part and its place are the
-key by which pivots meet prefix grams.  Pairs that meet are then compared exactly.
+rarer gram has a pivot among the other's prefix grams.  The edit lies behind the first
+pivot or before the second, so up to the one or from the other on the words are equal.
+This part and its place, with two more letters next to it or at the far end, are the keys
+by which pivots meet prefix grams.  Pairs that meet are then compared exactly.
 """
 
 from __future__ import annotations
@@ -81,6 +82,19 @@ def prefix_and_pivots(word: str, rank: dict[str, int]) -> tuple[list[int], list[
     return prefix, best[PIVOTS][1] if best[PIVOTS] else prefix
 
 
+def sides(word: str, at: int) -> tuple[list[str], list[str]]:
+    """Keys of a gram for an edit behind it, and for one before it.
+
+    Of the rest, where the edit is, the two letters next to the gram or the two
+    at the far end are equal too, if it has four letters; a rest of four may
+    also meet one of three.
+    """
+    head, tail, behind = word[: at + 2], word[at:], len(word) - at - 2
+    after = ["<" + word[: at + 4], f"({head}|{word[-2:]}"] if behind >= 4 else []
+    before = [">" + word[at - 2 :], f"){word[:2]}|{tail}"] if at >= 4 else []
+    return after + ["[" + head] * (behind <= 4), before + ["]" + tail] * (at <= 4)
+
+
 def _keys(ranks: list[tuple[str, int]]):
     """For every word, keys of its pivots (role 0) and its prefix grams (role 1)."""
     rank = {gram: place for place, (gram, _) in enumerate(sorted(ranks, key=lambda r: (r[1], r[0])))}
@@ -91,12 +105,14 @@ def _keys(ranks: list[tuple[str, int]]):
             for word in batch.column("word").to_pylist():
                 prefix, pivots = prefix_and_pivots(word, rank)
                 last = max(rank[word[i : i + 2]] for i in prefix)
-                for role, places in ((0, pivots), (1, prefix)):
-                    for i in places:
-                        # Equal up to the end of the gram, or from its start on.
-                        for key in ("<" + word[: i + 2], ">" + word[i:]):
-                            for column, value in zip(out, (word, last, role, key)):
-                                column.append(value)
+                if len(pivots) == PIVOTS:
+                    found = [(0, key) for key in sides(word, pivots[0])[0] + sides(word, pivots[1])[1]]
+                else:
+                    found = [(0, key) for i in pivots for side in sides(word, i) for key in side]
+                found += [(1, key) for i in prefix for side in sides(word, i) for key in side]
+                for role, key in found:
+                    for column, value in zip(out, (word, last, role, key)):
+                        column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.string()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32()), pa.array(out[3], pa.string())], ["word", "last", "role", "key"])
 
     return run
