@@ -108,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_texts: int = 6000) -> C
     if not all(found):
         return ChainModel(np.zeros((3 * LINE_FEATURES, 2)), np.array([0.0, -20.0 if found[0] else 20.0]), np.zeros((2, 2)))
     few = F.broadcast(chosen[0].union(chosen[1]))  # at most most_texts ids
-    sample = docs.join(few, docs["doc_id"] == few["labelled_id"]).select("quality", "text")
+    sample = docs.select("doc_id", "text").join(few, F.col("doc_id") == F.col("labelled_id")).select("quality", "text")
     features, labels, lengths = [], [], []
     # Only line features come to the driver: the sample is bounded.
     for row in sample.mapInArrow(_featured, "quality int, lines int, features array<float>").toLocalIterator():

@@ -84,9 +84,10 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 3, least_length: i
     counted = lines.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
     # Stored once, so that the join below sees two plain shuffles and can split a very common line.
     shared = counted.where(F.col("n") >= least_documents).select("line", "keeper").checkpoint()
+    losing_id = "losing_" + max(docs.columns, key=len)  # no column of docs has this name
     losing = lines.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-    per_document = losing.groupBy(F.col("doc_id").alias("losing_id")).agg(F.collect_set("line").alias("shared_lines"))
-    joined = docs.join(per_document.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("losing_id")), "left").drop("losing_id")
+    per_document = losing.groupBy(F.col("doc_id").alias(losing_id)).agg(F.collect_set("line").alias("shared_lines"))
+    joined = docs.join(per_document.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(f"`{losing_id}`")), "left").drop(losing_id)
     kept = [f for f in docs.schema.fields if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string, n_lines long, n_dropped long"])
     cleaned = joined.select(*[F.col(f"`{f.name}`") for f in kept], "text", "shared_lines").mapInArrow(_without_lines(least_length), schema)

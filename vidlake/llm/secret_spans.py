@@ -139,7 +139,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = _tags(texts, [pattern_spans(t) for t in texts], starts, ends, first)
         rows, near_words, marks = [], [], []
         for a, b in zip(first.tolist(), first[1:].tolist()):
-            secret = np.nonzero(tags[a:b])[0][:50] + a
+            secret = np.nonzero(tags[a:b])[0] + a
             plain = np.linspace(a, b - 1, 4).astype(int)
             longest = a + np.argsort(starts[a:b] - ends[a:b])[:4]
             for centre in {*secret.tolist(), *plain.tolist(), *longest.tolist()}:

@@ -18,22 +18,36 @@ from pyspark.sql import functions as F
 
 from vidlake.llm.text import documents
 
-# numpy draws hypergeometric numbers exactly below this population.
-_EXACT_POPULATION = 10**9
+# numpy draws hypergeometric numbers below this population only.
+_NUMPY_POPULATION = 10**9
+
+
+def _by_inversion(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """A hypergeometric number of any population: the law's chances around its mode, and a uniform draw from them.
+
+    Chances follow from their ratios.  Those beyond 12 standard deviations, and
+    40 more steps, add up to less than a double can tell from 0.
+    """
+    total = good + bad
+    mode = (draws + 1) * (good + 1) // (total + 2)
+    reach = 40 + int(12 * (draws * (good / total) * (bad / total) * ((total - draws) / (total - 1))) ** 0.5)
+    least, most = max(draws - bad, 0, mode - reach), min(draws, good, mode + reach)
+    k = np.arange(least, most, dtype=np.float64)
+    steps = np.log(good - k) + np.log(draws - k) - np.log(k + 1) - np.log(bad - draws + k + 1)
+    logs = np.concatenate(([0.0], np.cumsum(steps)))
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return least + int(np.searchsorted(sums, rng.random() * sums[-1], side="right"))
 
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """How many of ``draws`` rows come from ``good``; above 10^9 rows a rounded normal, kept in range."""
+    """How many of ``draws`` rows come from ``good``, drawn from the exact law at any size."""
     if draws == 0 or good == 0:
         return 0
     if bad == 0:
         return draws
-    if good < _EXACT_POPULATION and bad < _EXACT_POPULATION:
+    if good < _NUMPY_POPULATION and bad < _NUMPY_POPULATION:
         return int(rng.hypergeometric(good, bad, draws))
-    total = good + bad
-    mean = draws * good / total
-    deviation = (mean * (bad / total) * ((total - draws) / max(total - 1, 1))) ** 0.5
-    return int(min(max(round(rng.normal(mean, deviation)), draws - bad, 0), draws, good))
+    return _by_inversion(rng, good, bad, draws)
 
 
 def communication_matrix(sent: list[int], received: list[int], seed: int) -> np.ndarray:

@@ -86,6 +86,11 @@ def _packed(rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
+def _matrix(body: bytes, rows: int, width: int) -> np.ndarray:
+    """Vectors from their packed components; empty ones count as a single zero, as their products are 0."""
+    return np.frombuffer(body, "<i8").reshape(rows, width) if width else np.zeros((rows, 1), np.int64)
+
+
 def _searched(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +100,7 @@ def _searched(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 by_id = np.argsort(ids, kind="stable")
                 start, end = (np.searchsorted(ids[by_id], query_ids, side) for side in ("left", "right"))
                 own = np.repeat(np.arange(len(query_ids)), end - start), by_id[np.concatenate([np.arange(a, b) for a, b in zip(start, end)])]
-                query, vector, score = best_of_chunk(np.frombuffer(query_body, "<i8").reshape(-1, width), np.frombuffer(body, "<i8").reshape(-1, width), k, own)
+                query, vector, score = best_of_chunk(_matrix(query_body, len(query_ids), width), _matrix(body, len(ids), width), k, own)
                 query, vector = query_ids[query], ids[vector]
                 order = np.lexsort((vector, -score, query))
                 query, vector, score = query[order], vector[order], score[order]
@@ -112,7 +117,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, rows_per_part: i
 
     Both frames have ``id`` (long) and ``vector`` (array of long, without nulls);
     only vectors of a query's width are compared with it.  Returns query_id,
-    rank (from 1), vec_id and score; equal scores go to the smaller id.  A
+    rank (from 1), vec_id and score; equal scores go to the smaller id.  Empty
+    vectors score 0 with each other.  A
     vector never matches its own id.  Repeated ids each take a place, but are asked for once.
     """
     parts = max(1, -(-vectors.count() // rows_per_part)) * 8
