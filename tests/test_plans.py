@@ -24,3 +24,10 @@ def test_joins_prune_columns(spark, sf001):
 def test_snapshot_aggregates_partially(spark, sf001):
     p = plan(analytics.latest_video_snapshot(spark, sf001))
     assert p.count("Aggregate") >= 2 and "Window" not in p
+
+
+def test_dates_end_where_their_text_ends(spark):
+    from vidlake.functions import iso_instant, trending_day
+
+    made = spark.createDataFrame([("2018-01-02T03:04:05Z", "18.05.03"), ("2018-01-02T03:04:05Z\n", "18.05.03\n")], "instant string, day string")
+    assert [(r[0] is None, r[1] is None) for r in made.select(iso_instant("instant"), trending_day("day")).collect()] == [(False, False), (True, True)]
