@@ -1,8 +1,10 @@
 """Language identification with n-gram Bloom filters that hold one bit per language.
 
-The filters of all languages share their slots: a slot holds a bitmask with the bit
+The filters of all languages share their slots: a slot holds a bitmask with the bits
 of each language that set it.  One look-up of an n-gram combines its slots with AND
-and gives every language that contains it.  A text's hits are counted per language,
+and gives every language that contains it.  Each language has two bits: one for all
+n-grams of its texts, one for those that it uses often, so that a foreign name in a
+few texts counts less than an everyday ending.  A text's hits are counted per language,
 the hits expected from false positives are taken off, and the language with the
 largest share of the n-grams wins.
 """
@@ -11,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.llm.characters import LETTER, classes_of, code_points, sum_groups
@@ -23,6 +26,8 @@ from vidlake.llm.text import documents, learning_fold, slices
 SIZES = (2, 3, 4)
 _HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 UNKNOWN = "und"
+OFTEN = 1e-4  # an n-gram is used often if it is at least this part of its language's n-grams
+SLOTS_PER_GRAM = 8
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,25 +64,30 @@ def _slots(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bloom filters of up to 64 languages per plane, sliced so that a slot holds all their bits."""
+    """Two Bloom filters a language, bit-sliced: each plane's slots hold the bits of 32 languages."""
 
     languages: list[str]
     planes: list[np.ndarray]
     bits: int
 
     @classmethod
-    def build(cls, found: dict[str, np.ndarray], bits: int) -> LanguageFilters:
-        """Filters with 2^bits slots from each language's n-gram hashes."""
+    def build(cls, found: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageFilters:
+        """Filters of each language's distinct n-gram hashes and their counts, with slots for the longest list."""
         languages = sorted(found)
-        planes = [np.zeros(1 << bits, np.uint64) for _ in range(0, len(languages), 64)]
+        most = max((len(hashes) for hashes, _ in found.values()), default=0)
+        bits = max(10, (SLOTS_PER_GRAM * most - 1).bit_length())
+        planes = [np.zeros(1 << bits, np.uint64) for _ in range(0, len(languages), 32)]
         for i, language in enumerate(languages):
-            for slot in _slots(found[language], bits):
-                planes[i // 64][slot] |= np.uint64(1 << (i % 64))
+            hashes, counts = found[language]
+            masks = np.where(counts >= OFTEN * counts.sum(), np.uint64(3), np.uint64(1)) << np.uint64(2 * (i % 32))
+            for slot in _slots(hashes, bits):
+                np.bitwise_or.at(planes[i // 32], slot.astype(np.int64), masks)
         return cls(languages, planes, bits)
 
+    @cached_property
     def false_positive_rates(self) -> np.ndarray:
-        """Per language, the chance that an n-gram it doesn't contain seems to be in it."""
-        fill = [((self.planes[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(self.languages))]
+        """Per filter, two a language, the chance that an n-gram it doesn't contain seems to be in it."""
+        fill = [((self.planes[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(2 * len(self.languages))]
         return np.array(fill) ** len(_HASHES)
 
     def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,14 +95,15 @@ class LanguageFilters:
         hashes, owners, has_letter = grams(texts)
         totals = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
         slots = _slots(hashes, self.bits)
-        out = np.zeros((len(texts), len(self.languages)))
+        out = np.zeros((len(texts), 2 * len(self.languages)))
         for number, plane in enumerate(self.planes):
             held = plane[slots[0]] & plane[slots[1]] & plane[slots[2]]
-            for i in range(64 * number, min(64 * number + 64, len(self.languages))):
+            for i in range(64 * number, min(64 * number + 64, out.shape[1])):
                 own = owners[(held >> np.uint64(i % 64)) & np.uint64(1) > 0]
                 out[:, i] = np.bincount(own, minlength=len(texts)) / totals
-        wrong = self.false_positive_rates()
-        return np.clip((out - wrong) / np.maximum(1 - wrong, 1e-9), 0, 1), has_letter
+        wrong = self.false_positive_rates
+        held = np.clip((out - wrong) / np.maximum(1 - wrong, 1e-9), 0, 1)
+        return (held[:, ::2] + held[:, 1::2]) / 2, has_letter
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,27 +117,24 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(counts, pa.int64())], ["lang", "gram", "n"])
 
 
-def fit_filters(labelled: DataFrame, texts_per_language: int = 1500, grams_per_language: int = 40_000, bits: int = 20) -> LanguageFilters:
+def fit_filters(labelled: DataFrame, texts_per_language: int = 300) -> LanguageFilters:
     """Learn the filters from ``labelled`` (doc_id, text, lang).
 
     About ``texts_per_language`` whole texts of each language, chosen by the hash
-    of their ids, are counted by Spark.  A language keeps an n-gram if it uses
-    it at least half as often as the language that uses it most, up to its
-    ``grams_per_language`` most frequent.  Rows without lang are left out.
+    of their ids, are counted by Spark; all texts of a language that has fewer.
+    Every n-gram of these texts enters the filters of its language, so their size
+    follows the sample, not the table.  Rows without lang are left out, repeated
+    rows count again, and an empty table gives filters without languages.
     """
-    known = labelled.where(F.col("lang").isNotNull())
+    known = labelled.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sizes = dict(known.groupBy("lang").count().collect())  # one row per language
     if not sizes:
-        return LanguageFilters([], [], bits)
+        return LanguageFilters.build({})
     shares = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(int(1e6 * min(1, texts_per_language / n)) + 1))])
     sample = known.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < shares[F.col("lang")])
-    counts = sample.select("text", "lang").mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1")
-    every = Window.partitionBy("lang")
-    rates = counts.withColumn("rate", F.col("n") / F.sum("n").over(every))
-    own = rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where("2 * rate >= most")
-    ranked = own.withColumn("place", F.row_number().over(every.orderBy(F.desc("rate"), "gram"))).where(F.col("place") <= grams_per_language)
-    found = ranked.select("lang", "gram").toPandas()  # at most grams_per_language rows per language
-    return LanguageFilters.build({lang: rows.to_numpy().view(np.uint64) for lang, rows in found.groupby("lang")["gram"]}, bits)
+    counts = sample.select("text", "lang").mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    found = counts.toPandas()  # the distinct n-grams of at most texts_per_language texts a language
+    return LanguageFilters.build({lang: (rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()) for lang, rows in found.groupby("lang")})
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -135,9 +143,9 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     Returns doc_id, lang_pred and score (0 to 1): the winner's part of all
     languages' shares.  A null text, a text without letters, and every text if
     no language was learned get 'und' and 0.  Equal shares go to the first
-    language by name.
+    language by name.  Repeated rows are each answered; other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.planes, filters.bits))  # 2^bits slots of 8 bytes per 64 languages
+    shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.planes, filters.bits))  # 2^bits slots of 8 bytes per 32 languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = LanguageFilters(*shared.value)
