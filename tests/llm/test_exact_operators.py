@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import ASCII_LOWER, SPACES, documents, empty, prose
@@ -101,6 +102,31 @@ def test_order_of_rules_does_not_change_verdicts(spark):
     assert one.exceptAll(other).count() == 0
 
 
+def test_costly_rule_runs_after_a_cheap_one_that_rejects_as_much(spark):
+    docs = documents(spark, [prose(i, 300) for i in range(300)])
+    cheap = quality_rules.Rule("cheap", F.col("n_words") > 0)
+    costly = quality_rules.Rule("costly", F.regexp_count(F.sha2(F.repeat("text", F.lit(20)), 512), F.lit("[0-9a-f]")) > 0)
+    for rules in [costly, cheap], [cheap, costly]:
+        assert [r.name for r in quality_rules.order_by_rejection_per_cost(docs, rules)] == ["cheap", "costly"]
+
+
+def test_rule_sample_does_not_grow_with_partitions(spark):
+    docs = documents(spark, [prose(i % 9, 12) for i in range(3000)]).repartition(60)
+    measured = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            measured.add(batch.num_rows)
+            yield batch
+
+    seen = []
+    original = quality_rules.measure
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality_rules, "measure", lambda rows: seen.append(1) or original(rows.mapInArrow(passed, rows.schema)))
+        quality_rules.order_by_rejection_per_cost(docs, quality_rules.default_rules(), sample_rows=100)
+    assert seen == [1] and 50 < measured.value < 200
+
+
 # Near-duplicates
 
 

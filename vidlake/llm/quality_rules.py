@@ -18,6 +18,8 @@ from vidlake.llm.text import SPACES, WORD, documents
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+REPEATS = 20
+LEAST_SECONDS = 0.01  # differences below this are noise
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -102,19 +104,35 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.select("row.*", F.inline(F.array(F.struct(*MEASURES))))
 
 
-def order_by_rejection_per_cost(measured: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
+def _seconds(sample: DataFrame, condition: Column) -> tuple[float, int]:
+    """Time to count the rows where ``condition`` is true, the better of two runs, and the count."""
+    times = []
+    for _ in range(2):
+        start = time.perf_counter()
+        found = sample.select(F.count_if(condition)).first()[0]
+        times.append(time.perf_counter() - start)
+    return min(times), found
+
+
+def order_by_rejection_per_cost(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
     """Sort rules by share of sampled documents rejected per second.
 
-    The sample is kept in memory, with its measures, while each rule is timed on
-    it; ``sample_rows`` bounds it.  An empty table leaves the order as it is.
+    About ``sample_rows`` rows are drawn from the whole table before anything is
+    measured, and kept in memory with their measures while each rule is timed.
+    A rule runs ``REPEATS`` times on every row, and the time of a rule that looks
+    at nothing is taken off, so that the job's own cost doesn't hide the rule's.
+    An empty sample leaves the order as it is.
     """
-    sample = measured.limit(sample_rows).cache()
+    fraction = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = measure(docs.sample(fraction, seed=7)).cache()
     rows = sample.count()
     gain = {}
-    for rule in rules if rows else []:
-        start = time.perf_counter()
-        rejected = sample.select(F.count_if(rule.rejects)).first()[0]
-        gain[rule.name] = (rejected + 0.5) / rows / (time.perf_counter() - start)
+    if rows:
+        repeated = sample.select("text", *MEASURES, F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+        idle, _ = _seconds(repeated, F.col("n_words") < 0)
+        for rule in rules:
+            spent, rejected = _seconds(repeated, rule.rejects)
+            gain[rule.name] = (rejected / REPEATS + 0.5) / rows / max(spent - idle, LEAST_SECONDS)
     sample.unpersist()
     return sorted(rules, key=lambda rule: -gain.get(rule.name, 0))
 
@@ -124,10 +142,11 @@ def apply_cascade(docs: DataFrame, rules: list[Rule] | None = None, sample_rows:
 
     base_failed: under 10 words, or over a fifth of the words in repeated
     windows.  kept: passed the base and every rule.  Null and empty texts fail
-    the base.  Columns of ``docs`` that have a measure's name are replaced.
+    the base.  Columns of ``docs`` that have a measure's name are replaced, others
+    are kept; repeated rows are each judged, and an empty table gives no rows.
     """
     measured = measure(docs)
-    ordered = order_by_rejection_per_cost(measured, rules or default_rules(), sample_rows)
+    ordered = order_by_rejection_per_cost(docs, rules or default_rules(), sample_rows)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     verdict = reduce(lambda later, rule: F.when(F.coalesce(rule.rejects, F.lit(False)), F.lit(False)).otherwise(later), reversed(ordered), F.lit(True))
     return measured.withColumn("base_failed", failed).withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(verdict))
