@@ -155,3 +155,33 @@ def test_whole_lake_registers_the_raw_area(spark, folder):
     best = L.lake_end_to_end(spark, folder).collect()
     parsed = [r for r in _parsed(folder) if r[16] == "ca" and r[7] is not None]
     assert [r.views for r in best][0] == max(r[7] for r in parsed)
+
+
+def _write(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+
+
+def test_registered_csv_rows_read_by_their_header(spark, tmp_path):
+    _write(tmp_path / "region=ca" / "CA.csv", 'video_id,title,views\na1,"two\nlines",5\n')
+    _write(tmp_path / "region=gb" / "GB.csv", "video_id,title,views\nb1,plain,7\n")
+    name = L.register_csv_area(spark, "csv_headers", "same", str(tmp_path))
+    assert sorted(map(tuple, spark.table(name).collect())) == [("a1", "two\nlines", 5, "ca"), ("b1", "plain", 7, "gb")]
+    assert spark.table(name).agg(F.sum("views")).first()[0] == 12
+
+
+def test_registered_csv_refuses_columns_in_another_order(spark, tmp_path):
+    _write(tmp_path / "region=ca" / "CA.csv", "video_id,title,views\na1,first,5\n")
+    name = L.register_csv_area(spark, "csv_headers", "mixed", str(tmp_path))
+    _write(tmp_path / "region=ca" / "CB.csv", "title,video_id,views\nsecond,b1,7\n")
+    spark.catalog.refreshTable(name)
+    with pytest.raises(Exception, match="(?i)header"):
+        spark.table(name).select("video_id").collect()
+
+
+def test_registered_json_documents_read_at_any_depth(spark, tmp_path):
+    _write(tmp_path / "CA.json", '{"kind": "list",\n "items": [{"id": "1"}]}')
+    _write(tmp_path / "deep" / "er" / "GB.json", '{"kind": "list", "items": [{"id": "2"}, {"id": "3"}]}')
+    name = L.register_json_area(spark, "json_documents", "all", str(tmp_path))
+    found = spark.table(name).select(F.explode("items.id").alias("id")).collect()
+    assert sorted(r.id for r in found) == ["1", "2", "3"]

@@ -378,7 +378,12 @@ def infer_csv_area(spark: SparkSession, root: str) -> T.StructType:
 
 
 def register_csv_area(spark: SparkSession, db: str, table: str, root: str) -> str:
-    """Expose landed CSV files (``region=xx`` folders) as a partitioned table with the discovered schema."""
+    """Expose landed CSV files (``region=xx`` folders) as a partitioned table with the discovered schema.
+
+    Spark reads CSV columns by position, so each file's header is compared with the
+    schema: a file with other columns, or in another order, fails the query that
+    reads it instead of giving values under wrong names.
+    """
     from vidlake.sinks.tables import ensure_database
 
     schema = infer_csv_area(spark, root)
@@ -387,7 +392,7 @@ def register_csv_area(spark: SparkSession, db: str, table: str, root: str) -> st
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv "
-        f"OPTIONS (header 'true', multiLine 'true', escape '\"') PARTITIONED BY (region) LOCATION '{root}'"
+        f"OPTIONS (header 'true', enforceSchema 'false', multiLine 'true', escape '\"') PARTITIONED BY (region) LOCATION '{root}'"
     )
     spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
