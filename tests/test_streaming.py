@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import normalize
@@ -11,6 +12,7 @@ from vidlake.operators.snapshot import with_day
 from vidlake.plans import categories as C
 from vidlake.plans import trends as T
 from vidlake.streaming import jobs as S
+from vidlake.streaming import refresh as R
 
 
 def rows(df):
@@ -67,3 +69,31 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
         assert rows(job(spark, str(tmp_path))) == rows(job(spark, sf001)), job.__name__
     keys = ["video_id", "region", "trending_date", "landed_at"]
     assert rows(S.stream_statistics_upsert(spark, str(tmp_path)).select(*keys)) == rows(S.stream_statistics_upsert(spark, sf001).select(*keys))
+
+
+@pytest.mark.parametrize(
+    ("module", "job", "writer"),
+    [
+        (R, "stream_lake_refresh", "refresh_writer"),
+    ],
+)
+def test_a_backlog_of_files_is_one_batch(spark, sf001, tmp_path, monkeypatch, module, job, writer):
+    for name in ("category_docs", "raw_csv_files", "video_stats", "arrival_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(str(tmp_path / f"{name}.parquet"))
+    batches, make = [], getattr(module, writer)
+
+    def counted(*args):
+        write = make(*args)
+        return lambda batch, batch_id: (batches.append(batch_id), write(batch, batch_id))[1]
+
+    want = rows(getattr(module, job)(spark, sf001))
+    monkeypatch.setattr(module, writer, counted)
+    assert rows(getattr(module, job)(spark, str(tmp_path))) == want
+    assert batches == [0]
+
+
+def test_small_batches_end_where_one_does(spark, sf001, tmp_path):
+    for name in ("category_docs", "raw_csv_files", "video_stats"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = R.refresh_lake(spark, str(tmp_path), Lake.fresh(spark, "test_small_batches"), files_per_batch=1)
+    assert rows(got) == rows(R.stream_lake_refresh(spark, sf001))

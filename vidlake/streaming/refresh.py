@@ -175,7 +175,7 @@ def start_lake(stats: DataFrame, lake: Lake) -> str:
     return register_external_table(spark, lake.analytics_db, ANALYTICS_TABLE, ANALYTICS_SCHEMA, lake.analytics, keys)
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw CSV objects and category uploads as one stream; ``area`` tells them apart."""
     objects = table_stream(spark, folder, "raw_csv_files", files_per_batch).select(F.lit("statistics").alias("area"), "file_key", "content", "landed_at")
     uploads = table_stream(spark, folder, "category_docs", files_per_batch).select(F.lit("categories").alias("area"), "upload_id", "object_key", "body", "landed_at")
@@ -196,7 +196,7 @@ def refresh_writer(lake: Lake):
     return write
 
 
-def refresh_lake(spark: SparkSession, folder: str, lake: Lake, files_per_batch: int = 1) -> DataFrame:
+def refresh_lake(spark: SparkSession, folder: str, lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """Consume every file that this lake's checkpoint hasn't yet, and return the analytics table."""
     name = start_lake(video_stats(spark, folder), lake)
     _run(landing_stream(spark, folder, files_per_batch).writeStream.foreachBatch(refresh_writer(lake)), lake.path("_checkpoints", "refresh"))
