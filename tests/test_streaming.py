@@ -13,6 +13,7 @@ from vidlake.plans import categories as C
 from vidlake.plans import trends as T
 from vidlake.streaming import jobs as S
 from vidlake.streaming import refresh as R
+from vidlake.streaming import sessions as U
 
 
 def rows(df):
@@ -76,6 +77,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
     [
         (R, "stream_lake_refresh", "refresh_writer"),
         (S, "stream_statistics_upsert", "statistics_merge_writer"),
+        (U, "stream_upload_sessions", "sessions_writer"),
     ],
 )
 def test_a_backlog_of_files_is_one_batch(spark, sf001, tmp_path, monkeypatch, module, job, writer):
