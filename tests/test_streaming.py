@@ -78,6 +78,7 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
         (R, "stream_lake_refresh", "refresh_writer"),
         (S, "stream_statistics_upsert", "statistics_merge_writer"),
         (U, "stream_upload_sessions", "sessions_writer"),
+        (S, "stream_daily_region_totals", "totals_writer"),
     ],
 )
 def test_a_backlog_of_files_is_one_batch(spark, sf001, tmp_path, monkeypatch, module, job, writer):
