@@ -5,6 +5,7 @@ import os
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, normalize
@@ -185,3 +186,19 @@ def test_registered_json_documents_read_at_any_depth(spark, tmp_path):
     name = L.register_json_area(spark, "json_documents", "all", str(tmp_path))
     found = spark.table(name).select(F.explode("items.id").alias("id")).collect()
     assert sorted(r.id for r in found) == ["1", "2", "3"]
+
+
+def test_types_are_inferred_from_records_not_from_a_list_of_files(spark, tmp_path, monkeypatch):
+    _write(tmp_path / "region=ca" / "CA.csv", 'video_id,title,views\na1,"two\n""lines""",5\n')
+    _write(tmp_path / "region=gb" / "GB.csv", "title,views,video_id\nplain,7.5,b1\n")  # its header is no record
+    _write(tmp_path / "region=gb" / "empty.csv", "")
+    for kind in ("csv",):
+        infer = getattr(DataFrameReader, kind)
+
+        def from_records(reader, source, *args, infer=infer, **options):
+            assert not isinstance(source, (str, list)), "the list of files would go along with every file"
+            return infer(reader, source, *args, **options)
+
+        monkeypatch.setattr(DataFrameReader, kind, from_records)
+    schema = L.infer_csv_area(spark, str(tmp_path))
+    assert [(f.name, f.dataType.simpleString()) for f in schema] == [("video_id", "string"), ("title", "string"), ("views", "string"), ("region", "string")]
