@@ -192,7 +192,8 @@ def test_types_are_inferred_from_records_not_from_a_list_of_files(spark, tmp_pat
     _write(tmp_path / "region=ca" / "CA.csv", 'video_id,title,views\na1,"two\n""lines""",5\n')
     _write(tmp_path / "region=gb" / "GB.csv", "title,views,video_id\nplain,7.5,b1\n")  # its header is no record
     _write(tmp_path / "region=gb" / "empty.csv", "")
-    for kind in ("csv",):
+    _write(tmp_path / "region=ca" / "CA.json", '{"items": [{"id": "1"}]}')
+    for kind in ("csv", "json"):
         infer = getattr(DataFrameReader, kind)
 
         def from_records(reader, source, *args, infer=infer, **options):
@@ -202,3 +203,5 @@ def test_types_are_inferred_from_records_not_from_a_list_of_files(spark, tmp_pat
         monkeypatch.setattr(DataFrameReader, kind, from_records)
     schema = L.infer_csv_area(spark, str(tmp_path))
     assert [(f.name, f.dataType.simpleString()) for f in schema] == [("video_id", "string"), ("title", "string"), ("views", "string"), ("region", "string")]
+    name = L.register_json_area(spark, "json_documents", "records", str(tmp_path))
+    assert spark.table(name).dtypes == [("items", "array<struct<id:string>>")]
