@@ -196,8 +196,11 @@ def refresh_writer(lake: Lake):
     return write
 
 
-def refresh_lake(spark: SparkSession, folder: str, lake: Lake, files_per_batch: int | None = None) -> DataFrame:
-    """Consume every file that this lake's checkpoint hasn't yet, and return the analytics table."""
+def refresh_lake(spark: SparkSession, folder: str, lake: Lake, files_per_batch: int | None = 1) -> DataFrame:
+    """Consume every file that this lake's checkpoint hasn't yet, and return the analytics table.
+
+    With ``files_per_batch=None`` one batch takes them all, which suits a backlog.
+    """
     name = start_lake(video_stats(spark, folder), lake)
     _run(landing_stream(spark, folder, files_per_batch).writeStream.foreachBatch(refresh_writer(lake)), lake.path("_checkpoints", "refresh"))
     spark.catalog.refreshTable(name)  # batches write in a session of their own
@@ -207,8 +210,8 @@ def refresh_lake(spark: SparkSession, folder: str, lake: Lake, files_per_batch:
 def stream_lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The analytics table kept current from both streams, each video with its own country's current category; a restart adds nothing."""
     lake = Lake.fresh(spark, "stream_lake_refresh")
-    refresh_lake(spark, folder, lake)
-    return refresh_lake(spark, folder, lake)
+    refresh_lake(spark, folder, lake, None)
+    return refresh_lake(spark, folder, lake, None)
 
 
 # ---- current category titles ---------------------------------------------------------------------------
